@@ -30,4 +30,4 @@ def reference_names() -> list[str]:
 
 
 # Files that hold shared definitions rather than a whole query.
-FRAGMENTS = ("observations", "silver")
+FRAGMENTS = ("observations", "silver", "unified")
