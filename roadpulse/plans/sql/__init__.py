@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) that states what a query returns.
 
 Each `NAME.sql` reads the landed tables as views named after them. A line
-`-- @include NAME` pulls in the shared definitions of `NAME.sql`.
+`-- @include NAME` (alone or after a comma) pulls in the shared
+definitions of `NAME.sql`.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ def reference_sql(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     lines = []
     for line in text.splitlines():
-        if line.startswith(_INCLUDE):
-            fragment = line[len(_INCLUDE):].strip()
-            lines.extend(l for l in reference_sql(fragment).splitlines() if not l.startswith("--"))
+        if _INCLUDE in line:
+            prefix, fragment = line.split(_INCLUDE, 1)
+            body = [l for l in reference_sql(fragment.strip()).splitlines() if not l.startswith("--")]
+            if prefix.strip():
+                lines.append(prefix.rstrip())
+            lines.extend(body)
         else:
             lines.append(line)
     return "\n".join(lines)
@@ -30,4 +34,4 @@ def reference_names() -> list[str]:
 
 
 # Files that hold shared definitions rather than a whole query.
-FRAGMENTS = ("observations", "silver", "unified")
+FRAGMENTS = ("observations", "silver", "unified", "forecast")
