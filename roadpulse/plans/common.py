@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.observations import latest_road_state, normalize_observations
-from ..session import prepare_session
+from ..session import checkpoint_root, prepare_session
 from ..sources.tables import read_table
 
 # The clock of the landed data set: instants after every event in it. Rows
@@ -31,7 +31,15 @@ def observations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFra
     return normalize_observations(table(spark, root, "vehicle_obs"), as_of)
 
 
-def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The road snapshot: the newest observation per road id."""
+def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
+    """The road snapshot: the newest observation per road id.
+
+    With `materialize`, the snapshot (one row per road) is written once to the
+    checkpoint folder, for plans that read it several times.
+    """
     obs = observations(spark, root, as_of).select(*ROAD_COLUMNS)
-    return latest_road_state(obs)
+    snap = latest_road_state(obs)
+    if materialize:
+        checkpoint_root(spark)
+        snap = snap.checkpoint(eager=True)
+    return snap
