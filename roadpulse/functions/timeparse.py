@@ -32,7 +32,9 @@ def parse_iso_timestamp(c, source_zone: str = "UTC") -> Column:
     depend on the session time zone.
     """
     s = _col(c)
-    zoned = F.when(s.rlike(_HAS_OFFSET), s).otherwise(F.concat(s, F.lit(" " + source_zone)))
+    # HH:MM without seconds gets ":00", so that a zone can follow it
+    full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
+    zoned = F.when(full.rlike(_HAS_OFFSET), full).otherwise(F.concat(full, F.lit(" " + source_zone)))
     return F.when(is_iso_datetime(s), zoned.try_cast("timestamp"))
 
 
