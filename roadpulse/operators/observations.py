@@ -132,7 +132,10 @@ def exact_sum(c, scale: int) -> Column:
 
 
 def exact_mean(c, scale: int) -> Column:
-    return F.avg(F.col(c).cast(f"decimal(38,{scale})")).cast("double")
+    """Mean of values that carry `scale` decimals: an exact decimal sum divided
+    once in doubles, so ties on a rounding half do not depend on row order."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.sum(x.cast(f"decimal(38,{scale})")).cast("double") / F.count(x)
 
 
 def road_counters(obs: DataFrame) -> DataFrame:
@@ -206,8 +209,7 @@ def fleet_totals(obs: DataFrame) -> DataFrame:
         F.count_if(F.col("has_speeding_alert")).alias("speeding_alerts"),
         F.count_if(F.col("has_low_fuel_alert")).alias("low_fuel_alerts"),
         round_half_up(exact_mean("avg_speed", 2), 2).alias("avg_speed"),
-        round_half_up(F.avg(F.when(fuel > 0, fuel.cast("decimal(38,1)"))).cast("double"),
-                      1).alias("avg_fuel"),
+        round_half_up(exact_mean(F.when(fuel > 0, fuel), 1), 1).alias("avg_fuel"),
         F.count_distinct(F.col("road_id")).alias("roads"),
         F.count_distinct(F.when(F.col("road_name") != "", F.col("road_name"))).alias("streets"),
         F.count_distinct(F.when(F.col("district") != "", F.col("district"))).alias("districts"),

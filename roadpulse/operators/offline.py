@@ -10,6 +10,7 @@ from ..functions import (clamp, folded_location_key, normalize_alert_array, offl
                          parse_iso_timestamp, round_half_up, speed_level, speed_status)
 from ._schema import maybe, maybe_number, weather_text
 from .asof import nearest_asof_join
+from .observations import exact_mean
 
 # Default tolerance of both nearest-time joins, in seconds.
 JOIN_TOLERANCE_SECONDS = 300
@@ -198,14 +199,14 @@ UNIFIED_COLUMNS = (
 def traffic_by_hour(unified: DataFrame) -> DataFrame:
     return unified.groupBy(F.hour("event_time").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
-        round_half_up(F.avg("speed_kmph"), 2).alias("avg_speed"),
-        round_half_up(F.avg("risk_score"), 2).alias("avg_risk"))
+        round_half_up(exact_mean("speed_kmph", 6), 2).alias("avg_speed"),
+        round_half_up(exact_mean("risk_score", 2), 2).alias("avg_risk"))
 
 
 def accident_vs_delay(unified: DataFrame) -> DataFrame:
     return unified.groupBy(F.col("accident_severity").cast("int").alias("accident_severity")).agg(
         F.count(F.lit(1)).alias("rows"),
-        round_half_up(F.avg("delay_minutes"), 2).alias("avg_delay"))
+        round_half_up(exact_mean("delay_minutes", 1), 2).alias("avg_delay"))
 
 
 def peak_hour(by_hour: DataFrame) -> DataFrame:
@@ -219,7 +220,7 @@ def congestion_hotspots(unified: DataFrame, k: int = 10) -> DataFrame:
     from pyspark.sql import Window
     g = (unified.filter(F.col("status") == "congested").groupBy("location_key")
          .agg(F.count(F.lit(1)).alias("congested"),
-              round_half_up(F.avg("risk_score"), 2).alias("avg_risk")))
+              round_half_up(exact_mean("risk_score", 2), 2).alias("avg_risk")))
     w = Window.orderBy(F.desc("congested"), F.asc("location_key"))
     return (g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
             .select("rank", "location_key", "congested", "avg_risk"))

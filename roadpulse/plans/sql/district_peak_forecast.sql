@@ -3,7 +3,7 @@ WITH
 , d AS (
   SELECT district,
          floor(100.0 * count(*) FILTER (WHERE status = 'congested' OR avg_speed < 20) / count(*) * 10 + 0.5) / 10 AS congested_pct,
-         floor(avg(risk_score) * 100 + 0.5) / 100 AS avg_risk
+         floor((CAST(sum(CAST(risk_score AS DECIMAL(38, 2))) AS DOUBLE) / count(risk_score)) * 100 + 0.5) / 100 AS avg_risk
   FROM roads GROUP BY district
 ), s AS (
   SELECT district,

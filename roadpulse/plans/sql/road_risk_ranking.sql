@@ -2,8 +2,8 @@ WITH
 -- @include observations
 , snap AS (
   SELECT trim(CASE WHEN coalesce(road_name, '') <> '' THEN road_name ELSE coalesce(road_id, '') END) AS name,
-         arg_min(district, road_id) AS district, avg(avg_speed) AS snap_speed, count(*) AS snap_rows,
-         avg(estimated_delay) AS snap_delay, avg(risk_score) AS snap_risk
+         arg_min(district, road_id) AS district, (CAST(sum(CAST(avg_speed AS DECIMAL(38, 2))) AS DOUBLE) / count(avg_speed)) AS snap_speed, count(*) AS snap_rows,
+         (CAST(sum(CAST(estimated_delay AS DECIMAL(38, 1))) AS DOUBLE) / count(estimated_delay)) AS snap_delay, (CAST(sum(CAST(risk_score AS DECIMAL(38, 2))) AS DOUBLE) / count(risk_score)) AS snap_risk
   FROM roads GROUP BY 1
 ), counters AS (
   SELECT trim(CASE WHEN road_name <> '' THEN road_name ELSE coalesce(road_id, '') END) AS name,
