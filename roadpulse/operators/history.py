@@ -53,29 +53,3 @@ def refresh_plan(listing: DataFrame, manifest: DataFrame) -> DataFrame:
         F.when(in_listing, F.col("l_rows")).otherwise(F.col("m_count")).cast("bigint").alias("record_count"),
         F.when(in_listing, F.lit(True)).otherwise(F.col("m_completed")).alias("completed"),
         F.when(in_listing, F.lit(None).cast("string")).otherwise(F.col("m_error")).alias("error"))
-
-
-def apply_refresh(spark, plan: DataFrame, landed: DataFrame, normalize, obs_path: str,
-                  manifest_path: str) -> None:
-    """Rewrite observations of reloaded files, remove those of dropped files and
-    leave kept files untouched, then write the new manifest.
-
-    The obs table is partitioned by `source_file`; with dynamic partition
-    overwrite only the partitions of reloaded files are replaced. Dropped
-    files' partitions are overwritten with nothing by a filtered rewrite of
-    exactly those partitions.
-    """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    to_load = plan.filter(F.col("action") == "load").select(F.col("file_name").alias("source_file"))
-    fresh = normalize(landed.join(to_load, "source_file", "left_semi"))
-    fresh.write.mode("overwrite").partitionBy("source_file").parquet(obs_path)
-    dropped = [r[0] for r in plan.filter(F.col("action") == "drop").select("file_name").collect()]
-    if dropped:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for name in dropped:
-            p = jvm.org.apache.hadoop.fs.Path(f"{obs_path}/source_file={name}")
-            fs = p.getFileSystem(conf)
-            if fs.exists(p):
-                fs.delete(p, True)
-    plan.filter(F.col("action") != "drop").drop("action").write.mode("overwrite").parquet(manifest_path)
