@@ -77,3 +77,52 @@ def event_history_rows(scored: DataFrame, written_at: Column) -> DataFrame:
         "location_key", "road_id", "district", "road_name", "event_time",
         F.col("avg_speed").alias("speed_kmph"), "vehicle_count", "status", "risk_score",
         "accident_severity", "weather_condition", payload.alias("payload"), written_at.alias("created_at"))
+
+
+# State kept per location key by the evicting live-state stream.
+STATE_SCHEMA = ("road_id string, request_id long, event_time timestamp, avg_speed double, "
+                "status string, risk_score double")
+STATE_OUTPUT_SCHEMA = ("location_key string, road_id string, request_id long, event_time timestamp, "
+                       "avg_speed double, status string, risk_score double, expired boolean")
+
+
+def _live_state_update(ttl_ms: int):
+    import pandas as pd
+
+    def update(key, batches, state):
+        (location_key,) = key
+        if state.hasTimedOut:
+            old = state.get
+            state.remove()
+            yield pd.DataFrame([{"location_key": location_key, "road_id": old[0], "request_id": old[1],
+                                 "event_time": old[2], "avg_speed": old[3], "status": old[4],
+                                 "risk_score": old[5], "expired": True}])
+            return
+        best = state.get if state.exists else None
+        for pdf in batches:
+            top = pdf.sort_values(["event_time", "request_id"]).iloc[-1]
+            cand = (top["road_id"], int(top["request_id"]), top["event_time"], float(top["avg_speed"]),
+                    top["status"], float(top["risk_score"]))
+            if best is None or (pd.Timestamp(cand[2]), cand[1]) > (pd.Timestamp(best[2]), best[1]):
+                best = cand
+        state.update(best)
+        state.setTimeoutTimestamp(int(pd.Timestamp(best[2]).timestamp() * 1000) + ttl_ms)
+        yield pd.DataFrame([{"location_key": location_key, "road_id": best[0], "request_id": best[1],
+                             "event_time": best[2], "avg_speed": best[3], "status": best[4],
+                             "risk_score": best[5], "expired": False}])
+    return update
+
+
+def evicting_live_state(scored_stream: DataFrame, ttl_seconds: float = 120.0) -> DataFrame:
+    """Latest reading per key kept in streaming state; a key whose newest
+    reading falls behind the watermark by more than the TTL is removed from
+    state and emitted once with `expired` set."""
+    import sys
+    from pyspark import cloudpickle
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = scored_stream.filter(F.col("location_key") != "").select(
+        "location_key", "road_id", "request_id", "event_time", "avg_speed", "status", "risk_score")
+    return (rows.withWatermark("event_time", "0 seconds").groupBy("location_key")
+            .applyInPandasWithState(_live_state_update(int(ttl_seconds * 1000)), STATE_OUTPUT_SCHEMA,
+                                    STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))

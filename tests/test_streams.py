@@ -95,3 +95,31 @@ def test_ingest_live_matches_batch(spark, tiny):
 def test_stream_vehicle_files_equals_fleet_totals(spark, tiny):
     from roadpulse.plans import fleet, streams
     assert _rows(streams.stream_vehicle_files(spark, tiny)) == _rows(fleet.fleet_totals(spark, tiny))
+
+
+LIVE_SCHEMA = ("request_id long, batch_id long, received_at timestamp, event_time string, location_key string, "
+               "road_id string, road_name string, district string, lat double, lng double, speed_kmph double, "
+               "vehicle_count int, weather_temp_c double, humidity_pct double, weather_condition string, "
+               "accident_severity double, congestion_km double")
+
+
+def _reading(rid, key, minutes, speed):
+    t = T0 + dt.timedelta(minutes=minutes)
+    return (rid, 0, t, t.isoformat(), key, "", "", "", 10.7, 106.6, speed, 10, 30.0, 70.0, "Clear", 0.0, 0.0)
+
+
+def test_live_state_evicts_expired_keys(spark):
+    work = tempfile.mkdtemp(prefix="live-")
+    # made-up readings: key a goes quiet, key b keeps reporting
+    first = [_reading(1, "a", 0, 10.0), _reading(2, "b", 0, 50.0), _reading(3, "a", 1, 12.0)]
+    second = [_reading(4, "b", 10, 55.0)]
+    spark.createDataFrame(first, LIVE_SCHEMA).write.mode("append").parquet(f"{work}/in")
+    jobs.live_state(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", T0, 120)
+    held = {r.location_key: r.request_id for r in jobs.read_live_state(spark, f"{work}/out").collect()}
+    assert held == {"a": 3, "b": 2}
+    spark.createDataFrame(second, LIVE_SCHEMA).write.mode("append").parquet(f"{work}/in")
+    jobs.live_state(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", T0, 120)
+    # an empty trigger lets the advanced watermark fire the timeout of key a
+    jobs.live_state(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", T0, 120)
+    held = {r.location_key: r.request_id for r in jobs.read_live_state(spark, f"{work}/out").collect()}
+    assert held == {"b": 4}
