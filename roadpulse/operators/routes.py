@@ -76,9 +76,17 @@ def _band(lat: Column) -> Column:
     return F.floor(lat / F.lit(CANDIDATE_RADIUS_KM / KM_PER_LAT_DEGREE))
 
 
-def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CANDIDATE_RADIUS_KM) -> DataFrame:
+def resolved_once(trips: DataFrame, roads: DataFrame) -> DataFrame:
+    """Resolved requests written once to the checkpoint folder: every route
+    view reads them several times."""
+    return resolved_trips(trips, roads).checkpoint(eager=True)
+
+
+def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CANDIDATE_RADIUS_KM,
+                     resolved: DataFrame | None = None) -> DataFrame:
     """Candidate via-roads per request with different ends, with their scores."""
-    rt = resolved_trips(trips, roads).filter(F.col("from_id") != F.col("to_id"))
+    rt = resolved if resolved is not None else resolved_once(trips, roads)
+    rt = rt.filter(F.col("from_id") != F.col("to_id"))
     rt = rt.select("request_id", "from_id", "to_id", "from_district", "to_district",
                    ((F.col("from_lat") + F.col("to_lat")) / 2).alias("mid_lat"),
                    ((F.col("from_lng") + F.col("to_lng")) / 2).alias("mid_lng"))
@@ -134,10 +142,11 @@ def _point(prefix: str) -> dict:
 
 def route_options(trips: DataFrame, roads: DataFrame, allow_equal_ends: bool = False) -> DataFrame:
     """Direct, fast and safe routes per request, scored and ranked in the request."""
-    rt = resolved_trips(trips, roads)
+    resolved = resolved_once(trips, roads)
+    rt = resolved
     if not allow_equal_ends:
         rt = rt.filter(F.col("from_id") != F.col("to_id"))
-    cands = route_candidates(trips, roads)
+    cands = route_candidates(trips, roads, resolved=resolved)
     picks = cands.groupBy("request_id").agg(
         F.min_by(F.struct("road_id", "lat", "lng", "avg_speed", "estimated_delay", "risk_score"),
                  F.struct(-F.col("fast_score"), F.col("road_id"))).alias("fast"),
