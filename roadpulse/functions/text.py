@@ -74,10 +74,10 @@ def folded_location_key(district, road) -> Column:
 def title_case(c) -> Column:
     """Python's `str.title()`: upper-case a letter after any non-letter, lower the rest."""
     chars = F.split(F.lower(_col(c)), "")
+    # each character beside the one before it ('' before the first)
+    pairs = F.arrays_zip(chars.alias("ch"), F.concat(F.array(F.lit("")), chars).alias("prev"))
     titled = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.get(chars, i - 1).rlike(r"^\p{L}$"), F.upper(ch)
-        ).otherwise(ch),
+        pairs,
+        lambda p: F.when(~p["prev"].rlike(r"^\p{L}$"), F.upper(p["ch"])).otherwise(p["ch"]),
     )
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(titled, ""))

@@ -10,6 +10,7 @@ from ..functions import (clamp, folded_location_key, normalize_alert_array, offl
                          parse_iso_timestamp, round_half_up, speed_level, speed_status)
 from ._schema import maybe, maybe_number, weather_text
 from .asof import nearest_asof_join
+from .barrier import computed_once
 from .observations import exact_mean
 
 # Default tolerance of both nearest-time joins, in seconds.
@@ -55,7 +56,8 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
           & F.col("longitude").isNotNull() & ~F.isnan("longitude")
           & F.col("speed_kmph").between(0, 180)
           & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
-    return flat.filter(ok)
+    # parse once, then filter on the parsed values
+    return computed_once(flat).filter(ok)
 
 
 CLEAN_COLUMNS = ("obs_id", "vehicle_id", "event_time", "speed_kmph", "latitude", "longitude",
