@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .forecast import model_free_probability
-from .ordering import global_row_number
 
 FEATURES = ("speed", "temp", "humidity", "severity", "km", "speed_sq", "speed_inv",
             "heat_humidity", "accident_load", "low_speed_flag", "very_low_speed_flag")
@@ -94,26 +93,42 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
                      key: str = "obs_id") -> DataFrame:
     """Mark rows 'train' or 'test' so each class holds round(test * n) test rows.
 
-    Rows are ordered by (label, seeded hash of the key, key) with a distributed
-    numbering; each class's first round(test * n) rows are the test part. The
+    Within a class, rows are ordered by a seeded hash of the key; the first
+    round(test * n) rows are the test part. The order is never sorted as a
+    whole: rows are counted per (class, hash bucket) on the top 16 bits of the
+    hash, the small histogram locates the bucket where each class's test part
+    ends, and only that bucket's rows are ranked. `key` must be unique. The
     positive class gets weight negatives / positives of the training part.
     """
-    hashed = df.select("*", F.xxhash64(F.col(key), F.lit(seed)).alias("_h"))
-    numbered = global_row_number(hashed, [F.col(label), F.col("_h"), F.col(key)], name="_pos")
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        label, "_n",
-        F.coalesce(F.sum("_n").over(Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    cut = F.round(F.lit(test) * F.col("_n"))
-    split = (numbered.join(F.broadcast(offsets), label)
-             .withColumn("split", F.when(F.col("_pos") - F.col("_off") <= cut, "test").otherwise("train"))
-             .drop("_h", "_pos", "_n", "_off"))
-    train = split.filter(F.col("split") == "train")
-    neg = train.filter(F.col(label) == 0).agg(F.count(F.lit(1))).scalar()
-    pos = train.filter(F.col(label) == 1).agg(F.count(F.lit(1))).scalar()
-    pos_weight = F.when(pos > 0, neg.cast("double") / pos.cast("double")).otherwise(F.lit(1.0))
-    return split.withColumn("weight", F.when(F.col(label) == 1, pos_weight).otherwise(F.lit(1.0)))
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    hashed = df.select("*", h.alias("_h"), F.shiftright(h, 48).alias("_b"))
+    hist = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    by_class = Window.partitionBy(label)
+    hist = hist.select(
+        label, "_b", "_c",
+        F.coalesce(F.sum("_c").over(by_class.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_c").over(by_class).alias("_n"))
+    hist = hist.withColumn("_target", F.round(F.lit(test) * F.col("_n")).cast("long"))
+    edge = (hist.filter((F.col("_before") < F.col("_target")) & (F.col("_target") <= F.col("_before") + F.col("_c")))
+            .select(label, F.col("_b").alias("_edge"), (F.col("_target") - F.col("_before")).alias("_need")))
+    classes = hist.groupBy(label).agg(F.first("_n").alias("_n"), F.first("_target").alias("_target"))
+    # one row per class, written once so the counts below do not recompute the input
+    plan = classes.join(edge, label, "left").checkpoint(eager=True)
+    rows = hashed.join(F.broadcast(plan), label)
+    edge_ranks = (rows.filter(F.col("_b") == F.col("_edge"))
+                  .select(key, F.row_number().over(Window.partitionBy(label).orderBy("_h", key)).alias("_r")))
+    in_test = ((F.col("_b") < F.col("_edge"))
+               | ((F.col("_b") == F.col("_edge")) & (F.col("_r") <= F.col("_need"))))
+    split = rows.join(edge_ranks, key, "left").withColumn(
+        "split", F.when(F.coalesce(in_test, F.lit(False)), "test").otherwise("train")).drop("_r")
+    train = plan.select(label, (F.col("_n") - F.col("_target")).alias("_train"))
+    neg = train.filter(F.col(label) == 0).agg(F.sum("_train")).scalar()
+    pos = train.filter(F.col(label) == 1).agg(F.sum("_train")).scalar()
+    pos_weight = F.when(F.coalesce(pos, F.lit(0)) > 0, F.coalesce(neg, F.lit(0)).cast("double") / pos.cast("double")) \
+        .otherwise(F.lit(1.0))
+    return split.withColumn("weight", F.when(F.col(label) == 1, pos_weight).otherwise(F.lit(1.0))) \
+        .drop("_h", "_b", "_n", "_target", "_edge", "_need")
 
 
 # Boosted-tree settings of the primary fit and of the fallback fit.
