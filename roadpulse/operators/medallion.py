@@ -34,7 +34,8 @@ def silver(bronze_df: DataFrame) -> DataFrame:
     are false.
     """
     ts = parse_iso_timestamp(maybe(bronze_df, "timestamp", "string"))
-    alerts = F.col("alerts")
+    # `alerts.type` lets the scan read only the alert types, not the long descriptions
+    alert_types = F.col("alerts.type")
     return bronze_df.select(
         maybe(bronze_df, "obs_id", "bigint").alias("obs_id"),
         maybe(bronze_df, "vehicle_id", "string").alias("vehicle_id"),
@@ -50,9 +51,8 @@ def silver(bronze_df: DataFrame) -> DataFrame:
         ts.alias("event_ts"),
         F.to_date(ts).alias("event_date"),
         F.hour(ts).cast("int").alias("event_hour"),
-        F.coalesce(F.size(alerts), F.lit(0)).cast("int").alias("alert_count"),
-        F.coalesce(F.exists(alerts, lambda a: a["type"] == "Speeding"), F.lit(False))
-        .alias("has_speeding_alert"),
+        F.coalesce(F.size(alert_types), F.lit(0)).cast("int").alias("alert_count"),
+        F.coalesce(F.array_contains(alert_types, "Speeding"), F.lit(False)).alias("has_speeding_alert"),
         F.coalesce(maybe(bronze_df, "fuel_level_percentage", "int") < 20, F.lit(False))
         .alias("has_fuel_alert"),
         F.col("ingestion_timestamp"),

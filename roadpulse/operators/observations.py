@@ -85,11 +85,12 @@ def normalize_observations(raw: DataFrame, as_of) -> DataFrame:
         humidity.alias("humidity_pct"),
         severity.alias("accident_severity"),
         km.alias("congestion_km"),
-        (F.coalesce(F.exists("alerts", lambda a: a["type"] == "Speeding"), F.lit(False))
+        # `alerts.type` lets the scan read only the alert types, not the long descriptions
+        (F.coalesce(F.array_contains(F.col("alerts.type"), "Speeding"), F.lit(False))
          if has_alerts else F.lit(False)).alias("has_speeding_alert"),
-        (F.coalesce(F.exists("alerts", lambda a: a["type"] == "Low Fuel"), F.lit(False))
+        (F.coalesce(F.array_contains(F.col("alerts.type"), "Low Fuel"), F.lit(False))
          if has_alerts else F.lit(False)).alias("has_low_fuel_alert"),
-        (F.coalesce(F.size("alerts"), F.lit(0)) if has_alerts else F.lit(0))
+        (F.coalesce(F.size(F.col("alerts.type")), F.lit(0)) if has_alerts else F.lit(0))
         .cast("int").alias("alert_count"),
         F.coalesce(parse_iso_timestamp(maybe(raw, "timestamp", "string")), now).alias("event_time"),
         now.alias("updated_at"),
