@@ -32,12 +32,29 @@ def parse_iso_timestamp(c, source_zone: str = "UTC") -> Column:
     depend on the session time zone.
     """
     s = _col(c)
+    if _is_utc(source_zone) and _session_is_utc():
+        # text without an offset already means the session zone: a plain cast
+        return F.when(is_iso_datetime(s), s.try_cast("timestamp"))
     # HH:MM without seconds gets ":00", so that a zone can follow it
     full = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$", "$1:00$2")
     zoned = F.when(full.rlike(_HAS_OFFSET), full).otherwise(F.concat(full, F.lit(" " + source_zone)))
     return F.when(is_iso_datetime(s), zoned.try_cast("timestamp"))
 
 
+_UTC_NAMES = {"UTC", "Z", "ETC/UTC", "GMT", "+00:00", "UTC+0", "ETC/GMT"}
+
+
+def _is_utc(zone: str) -> bool:
+    return zone.upper() in _UTC_NAMES
+
+
+def _session_is_utc() -> bool:
+    """True when the active session reads zone-less text as UTC."""
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    return spark is not None and _is_utc(spark.conf.get("spark.sql.session.timeZone"))
+
+
 def hour_as_written(c) -> Column:
     """The hour written in ISO text, ignoring any offset; null when not ISO."""
     s = _col(c)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import (or_number, or_text, parse_iso_timestamp, risk_score, round_half_up,
                          speed_status)
 from ._schema import maybe, maybe_number, weather_text
+from .barrier import computed_once
 
 # Columns of the obs table, in order.
 OBS_COLUMNS = (
@@ -96,6 +97,8 @@ def normalize_observations(raw: DataFrame, as_of) -> DataFrame:
         now.alias("updated_at"),
     )
     location_key = F.lower(F.concat(F.col("district"), F.lit(":"), F.col("road_name")))
+    # the flattened fields feed several scores each: compute them once per row
+    flat = computed_once(flat)
     return flat.select(
         "obs_id", "source_file",
         or_text(F.col("_road_id"), location_key).alias("road_id"),
@@ -114,14 +117,23 @@ def normalize_observations(raw: DataFrame, as_of) -> DataFrame:
 
 
 def latest_road_state(obs: DataFrame, key: str = "road_id",
-                      order: tuple = ("event_time", "obs_id")) -> DataFrame:
+                      order: tuple = ("event_time", "obs_id"), stored: bool = False) -> DataFrame:
     """The newest observation per road: greatest (event_time, obs_id).
 
-    `max_by` is an ordinary aggregate, so each task keeps one candidate per
-    road and only those candidates cross the shuffle, however hot a road is.
+    Single pass (default): `max_by` is an ordinary aggregate, so each task
+    keeps one candidate per road and only those cross the shuffle, however hot
+    a road is. With `stored` (an input that is cheap to read twice, such as
+    the stored obs table): a hash aggregate finds each road's newest time, a
+    join with that one-row-per-road table keeps only the rows at it, and
+    `max_by` breaks ties on that small remainder, so no row is sorted.
     """
     others = [c for c in obs.columns if c != key]
-    picked = obs.groupBy(key).agg(
+    rows = obs
+    if stored:
+        first = order[0]
+        newest = obs.groupBy(key).agg(F.max(first).alias("_newest"))
+        rows = obs.join(newest, key).filter(F.col(first).eqNullSafe(F.col("_newest"))).drop("_newest")
+    picked = rows.groupBy(key).agg(
         F.max_by(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import medallion as md
 from ..operators.history import file_listing, refresh_plan
-from ..operators.observations import latest_road_state, normalize_observations, road_counters, category_counts
+from ..operators.observations import (category_counts, latest_road_state, normalize_observations,
+                                     road_counters)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,7 +64,7 @@ def load_observations(spark: SparkSession, landed: DataFrame, store: str, as_of,
                             F.lit(run_id).alias("run")))
     new_manifest.write.mode("overwrite").parquet(f"{store}/manifest/run={run_id}")
     obs = current_observations(spark, store)
-    latest_road_state(obs).write.mode("overwrite").parquet(f"{store}/roads/run={run_id}")
+    latest_road_state(obs, stored=True).write.mode("overwrite").parquet(f"{store}/roads/run={run_id}")
     road_counters(obs).write.mode("overwrite").parquet(f"{store}/road_counters/run={run_id}")
     category_counts(obs).write.mode("overwrite").parquet(f"{store}/category_counts/run={run_id}")
     return plan

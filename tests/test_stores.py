@@ -68,3 +68,10 @@ def test_read_vehicle_files_layouts(spark):
         obs = {r.vehicle_id: r for r in normalize_observations(df, AS_OF).collect()}
         assert obs["VH0000001"].risk_score > 0
         assert obs["VH0000002"].estimated_delay == 4.0
+
+
+def test_stored_snapshot_equals_single_pass(spark, odd):
+    from roadpulse.operators.observations import latest_road_state
+    from roadpulse.plans.common import ROAD_COLUMNS, observations
+    obs = observations(spark, odd).select(*ROAD_COLUMNS)
+    assert _rows(latest_road_state(obs, stored=True)) == _rows(latest_road_state(obs))
