@@ -68,5 +68,9 @@ def hour_in_zone(ts, zone: str = "UTC") -> Column:
 
 
 def iso_utc_text(ts) -> Column:
-    """Format an instant as ISO text in UTC with a trailing Z (session zone UTC)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Format an instant as ISO text in UTC with a trailing Z (session zone UTC);
+    microseconds appear, six digits, only when they are not zero."""
+    t = _col(ts)
+    whole = F.unix_micros(t) % 1_000_000 == 0
+    return F.when(whole, F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss'Z'")) \
+        .otherwise(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))

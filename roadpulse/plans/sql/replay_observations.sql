@@ -1,6 +1,6 @@
 WITH
 -- @include observations
-SELECT obs_id, strftime(event_time, '%Y-%m-%dT%H:%M:%SZ') AS event_time, location_key, road_id, road_name, district,
+SELECT obs_id, CASE WHEN epoch_us(event_time) % 1000000 = 0 THEN strftime(event_time, '%Y-%m-%dT%H:%M:%SZ') ELSE strftime(event_time, '%Y-%m-%dT%H:%M:%S.%fZ') END AS event_time, location_key, road_id, road_name, district,
        lat, lng, avg_speed AS speed_kmph, vehicle_count,
        f.weather_temp_c, humidity_pct, weather_condition, accident_severity, congestion_km
 FROM obs JOIN (

@@ -92,3 +92,11 @@ def test_iso_parsing_in_source_zone(spark):
 def test_hour_as_written_ignores_offset(spark):
     df = spark.createDataFrame([("2024-03-01T15:02:58+07:00",), ("2024-03-01 03:00:00",), ("2024",)], "s string")
     assert [r[0] for r in df.select(hour_as_written("s")).collect()] == [15, 3, None]
+
+
+def test_iso_utc_text(spark):
+    from roadpulse.functions import iso_utc_text
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 5, 59, 15, 250000),), (dt.datetime(2024, 3, 1, 0, 6, 17),)],
+                               "t timestamp")
+    got = [r[0] for r in df.select(iso_utc_text("t")).collect()]
+    assert got == ["2024-03-01T05:59:15.250000Z", "2024-03-01T00:06:17Z"]
