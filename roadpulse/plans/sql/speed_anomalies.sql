@@ -3,7 +3,7 @@ WITH
 , d AS (
   SELECT road_id, district, avg_speed, CAST(sum(CAST(avg_speed AS DECIMAL(38, 2))) OVER (PARTITION BY district) AS DOUBLE) / count(avg_speed) OVER (PARTITION BY district) AS m FROM roads
 ), e AS (
-  SELECT road_id, district, floor(avg_speed * 100 + 0.5) / 100 AS avg_speed, floor(m * 100 + 0.5) / 100 AS district_mean,
+  SELECT road_id, district, floor(avg_speed * 100 + 0.5) / 100 AS avg_speed, m AS district_mean,
          floor(greatest(0.0, m - avg_speed) * 100 + 0.5) / 100 AS deviation
   FROM d
 )
