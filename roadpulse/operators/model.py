@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .forecast import model_free_probability
 
 FEATURES = ("speed", "temp", "humidity", "severity", "km", "speed_sq", "speed_inv",
@@ -114,7 +115,7 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
             .select(label, F.col("_b").alias("_edge"), (F.col("_target") - F.col("_before")).alias("_need")))
     classes = hist.groupBy(label).agg(F.first("_n").alias("_n"), F.first("_target").alias("_target"))
     # one row per class, written once so the counts below do not recompute the input
-    plan = classes.join(edge, label, "left").checkpoint(eager=True)
+    plan = materialize(classes.join(edge, label, "left"), "split-plan")
     rows = hashed.join(F.broadcast(plan), label)
     edge_ranks = (rows.filter(F.col("_b") == F.col("_edge"))
                   .select(key, F.row_number().over(Window.partitionBy(label).orderBy("_h", key)).alias("_r")))

@@ -39,12 +39,16 @@ def as_timestamp(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp")
 
 
-def normalize_observations(raw: DataFrame, as_of) -> DataFrame:
+def normalize_observations(raw: DataFrame, as_of, compute_once: bool = True) -> DataFrame:
     """Landed nested telemetry -> one flat scored row per record.
 
     Every field is the nested value, else the flat alias, else a default, with
     Python's `or` meaning (null, NaN, 0 and '' fall through). Status and risk
     are computed on the unrounded speed. No range checks happen here.
+
+    `compute_once` evaluates the flattened fields once per row before scoring
+    (best when most columns are used); consumers of a few columns pass False
+    so that Catalyst prunes the scan to the fields they need.
     """
     now = as_timestamp(as_of)
     speed = or_number(maybe_number(raw, "speed_kmph"), default=0.0)
@@ -97,8 +101,9 @@ def normalize_observations(raw: DataFrame, as_of) -> DataFrame:
         now.alias("updated_at"),
     )
     location_key = F.lower(F.concat(F.col("district"), F.lit(":"), F.col("road_name")))
-    # the flattened fields feed several scores each: compute them once per row
-    flat = computed_once(flat)
+    if compute_once:
+        # the flattened fields feed several scores each: compute them once per row
+        flat = computed_once(flat)
     return flat.select(
         "obs_id", "source_file",
         or_text(F.col("_road_id"), location_key).alias("road_id"),

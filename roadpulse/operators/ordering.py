@@ -23,10 +23,13 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> D
     if not spark.sparkContext.getCheckpointDir():
         from ..session import checkpoint_root
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    tagged = (df.orderBy(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    sorted_rows = (df.orderBy(*order)
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_mono", F.monotonically_increasing_id())
+                   .persist())
+    # persisted first, so the checkpoint writes the rows computed once
+    tagged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     # monotonically_increasing_id = partition id * 2^33 + position in partition
     local = F.col("_mono") - F.col("_part").cast("bigint") * F.lit(1 << 33)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

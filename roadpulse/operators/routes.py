@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import clamp, haversine_km, round_half_up
+from ..session import materialize
 
 # Radius around the trip midpoint that holds candidate via-roads (km).
 CANDIDATE_RADIUS_KM = 8.0
@@ -79,7 +80,7 @@ def _band(lat: Column) -> Column:
 def resolved_once(trips: DataFrame, roads: DataFrame) -> DataFrame:
     """Resolved requests written once to the checkpoint folder: every route
     view reads them several times."""
-    return resolved_trips(trips, roads).checkpoint(eager=True)
+    return materialize(resolved_trips(trips, roads), "route-requests")
 
 
 def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CANDIDATE_RADIUS_KM,

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.observations import latest_road_state, normalize_observations
-from ..session import checkpoint_root, prepare_session
+from ..session import materialize as materialize_table
+from ..session import prepare_session
 from ..sources.tables import read_table
 
 # The clock of the landed data set: instants after every event in it. Rows
@@ -26,9 +27,10 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def observations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Flat scored observations of every landed vehicle record."""
-    return normalize_observations(table(spark, root, "vehicle_obs"), as_of)
+def observations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, narrow: bool = False) -> DataFrame:
+    """Flat scored observations of every landed vehicle record. `narrow` marks
+    a consumer of a few columns, whose scan is then pruned to them."""
+    return normalize_observations(table(spark, root, "vehicle_obs"), as_of, compute_once=not narrow)
 
 
 def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
@@ -40,6 +42,5 @@ def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool
     obs = observations(spark, root, as_of).select(*ROAD_COLUMNS)
     snap = latest_road_state(obs)
     if materialize:
-        checkpoint_root(spark)
-        snap = snap.checkpoint(eager=True)
+        snap = materialize_table(snap, "road-snapshot")
     return snap

@@ -30,32 +30,33 @@ def latest_road_state(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def road_counters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ob.road_counters(observations(spark, root, as_of))
+    return ob.road_counters(observations(spark, root, as_of, narrow=True))
 
 
 def category_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ob.category_counts(observations(spark, root, as_of))
+    return ob.category_counts(observations(spark, root, as_of, narrow=True))
 
 
 def fuel_distribution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ob.fuel_distribution(observations(spark, root, as_of))
+    return ob.fuel_distribution(observations(spark, root, as_of, narrow=True))
 
 
 def speeding_by_vehicle_type(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ob.speeding_by_vehicle_type(observations(spark, root, as_of))
+    return ob.speeding_by_vehicle_type(observations(spark, root, as_of, narrow=True))
 
 
 def fleet_totals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ob.fleet_totals(observations(spark, root, as_of))
+    return ob.fleet_totals(observations(spark, root, as_of, narrow=True))
 
 
 def network_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return rd.network_summary(roads(spark, root, as_of), ob.fleet_totals(observations(spark, root, as_of)))
+    return rd.network_summary(roads(spark, root, as_of),
+                              ob.fleet_totals(observations(spark, root, as_of, narrow=True)))
 
 
 def road_risk_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 30) -> DataFrame:
     """Road names ranked by composite risk (the flagship report)."""
-    obs = observations(spark, root, as_of)
+    obs = observations(spark, root, as_of, narrow=True)
     return rd.road_risk_ranking(roads(spark, root, as_of), ob.road_counters(obs), k)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as ml
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from .offline import unified
 
 
@@ -44,14 +44,14 @@ def _trained(spark: SparkSession, root: str, split: DataFrame, force: bool = Fal
 
 def train_congestion_model(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
     """Train (or reuse) the classifier and score the held-out rows."""
-    split = _split_features(spark, root).checkpoint(eager=True)
+    split = materialize(_split_features(spark, root), "training-split")
     model = _trained(spark, root, split, force)
     test = split.filter(F.col("split") == "test")
     return model.probability(test).select("obs_id", ml.LABEL, "probability")
 
 
 def feature_importance(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
-    split = _split_features(spark, root).checkpoint(eager=True)
+    split = materialize(_split_features(spark, root), "training-split")
     return _trained(spark, root, split, force).importances(spark)
 
 

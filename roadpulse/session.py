@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/roadpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write `df` once as Parquet to a fresh folder under the checkpoint root
+    and return the table read back: the lineage is cut and the input is
+    computed a single time (a reliable `checkpoint()` of an uncached input
+    computes it twice)."""
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
