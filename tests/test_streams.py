@@ -42,7 +42,11 @@ def test_consume_events_restart_exactly_once(spark):
     second = [_msg(0, 5, _event("rd_a", 30.0, 70, 200), 200), _msg(0, 6, _event("rd_a", 31.0, 70, 1), 201)]
     spark.createDataFrame(first, SCHEMA).write.mode("append").parquet(f"{work}/in")
     stream = jobs.table_stream(spark, f"{work}/in")
-    jobs.consume_events(stream, f"{work}/out", f"{work}/ckpt")
+    query = jobs.consume_events(stream, f"{work}/out", f"{work}/ckpt")
+    observed = [p["observedMetrics"][jobs.AUDIT_METRICS] for p in query.recentProgress
+                if jobs.AUDIT_METRICS in p.get("observedMetrics", {})]
+    assert sum(m["received"] for m in observed) == len(first)
+    assert sum(m["accepted"] for m in observed) == 5
     spark.createDataFrame(second, SCHEMA).write.mode("append").parquet(f"{work}/in")
     jobs.consume_events(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt")
     jobs.consume_events(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt")
