@@ -33,13 +33,21 @@ def observations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, narrow: bo
     return normalize_observations(table(spark, root, "vehicle_obs"), as_of, compute_once=not narrow)
 
 
-def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
+# Snapshot columns the route views read.
+ROUTE_COLUMNS = ("road_id", "obs_id", "location_key", "road_name", "district", "lat", "lng", "avg_speed",
+                 "status", "estimated_delay", "risk_score", "weather_condition", "event_time")
+
+
+def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False,
+          columns: tuple = ROAD_COLUMNS) -> DataFrame:
     """The road snapshot: the newest observation per road id.
 
     With `materialize`, the snapshot (one row per road) is written once to the
-    checkpoint folder, for plans that read it several times.
+    checkpoint folder, for plans that read it several times. `columns` narrows
+    the snapshot (it must keep road_id, event_time and obs_id).
     """
-    obs = observations(spark, root, as_of).select(*ROAD_COLUMNS)
+    narrow = len(columns) < len(ROAD_COLUMNS)
+    obs = observations(spark, root, as_of, narrow=narrow).select(*columns)
     snap = latest_road_state(obs)
     if materialize:
         snap = materialize_table(snap, "road-snapshot")
