@@ -29,11 +29,14 @@ def engineer_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str, test: float = 0.2, seed: int = 42) -> DataFrame:
-    return ml.stratified_split(unified(spark, root), test, seed).select("obs_id", ml.LABEL, "split", "weight")
+    """The split reads its input twice (histogram, then assignment), so the
+    training rows are written once first."""
+    rows = materialize(unified(spark, root).select("obs_id", ml.LABEL), "training-rows")
+    return ml.stratified_split(rows, test, seed).select("obs_id", ml.LABEL, "split", "weight")
 
 
 def _split_features(spark: SparkSession, root: str) -> DataFrame:
-    table = unified(spark, root)
+    table = materialize(unified(spark, root), "training-table")
     ml.enforce_training_targets(table)
     return ml.stratified_split(ml.engineer_features(table).select("obs_id", ml.LABEL, *ml.FEATURES))
 
