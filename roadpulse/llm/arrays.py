@@ -14,7 +14,7 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 MIXER = 0xD6E8FEB86659FD93
 # Texts are worked on in groups of about this many bytes, to bound memory.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
