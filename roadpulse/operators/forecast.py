@@ -283,7 +283,7 @@ def enrich_forecast(congestion: DataFrame, roads: DataFrame) -> DataFrame:
 
 def top_alerts(table: DataFrame, horizon: int = 10, k: int = 8) -> DataFrame:
     c = horizon_constants(horizon)
-    floor_p = max(c["tm"], c["tc"] - 0.03)
+    floor_p = round(max(c["tm"], c["tc"] - 0.03), 4)
     t = table.filter((F.col("horizon") == horizon) & (F.col("probability") >= F.lit(floor_p)))
     w = Window.orderBy(F.desc("probability"), F.asc("road_id"))
     return (t.select(F.row_number().over(w).cast("int").alias("rank"), "road_id", "probability", "delay",

@@ -244,7 +244,7 @@ def classification_report(scored: DataFrame, label: str = LABEL, score: str = "s
     below = F.coalesce(F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0.0))
     auc = per_score.select((F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u"), "pos", "neg") \
-        .agg((F.sum("u") / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+        .agg(F.try_divide(F.sum("u"), F.sum("pos") * F.sum("neg")).alias("auc"))
 
     def div(a, b):
         return F.when(b > 0, a / b).otherwise(F.lit(0.0))

@@ -73,8 +73,9 @@ def rejected_requests(trips: DataFrame, roads: DataFrame) -> DataFrame:
     return found.select("request_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def _band(lat: Column) -> Column:
-    return F.floor(lat / F.lit(CANDIDATE_RADIUS_KM / KM_PER_LAT_DEGREE))
+def _band(lat: Column, radius_km: float) -> Column:
+    """Latitude band as high as the radius: what is within it lies in the same or the next."""
+    return F.floor(lat / F.lit(radius_km / KM_PER_LAT_DEGREE))
 
 
 def resolved_once(trips: DataFrame, roads: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CAND
     # candidate columns carry a prefix so that joining the snapshot to requests built from it is unambiguous
     r = roads.select(*[F.col(c).alias(f"c_{c}") for c in cand_cols])
     c_cols = [f"c_{c}" for c in cand_cols]
-    band = _band(F.col("c_lat"))
+    band = _band(F.col("c_lat"), radius_km)
     banded = r.select("*", F.explode(F.array(band - 1, band, band + 1)).alias("_band"))
-    near = (rt.withColumn("_band", _band(F.col("mid_lat"))).join(banded, "_band")
+    near = (rt.withColumn("_band", _band(F.col("mid_lat"), radius_km)).join(banded, "_band")
             .filter(haversine_km("mid_lat", "mid_lng", "c_lat", "c_lng") <= radius_km)
             .select("request_id", *c_cols))
     by_from = rt.join(r, F.col("from_district") == F.col("c_district")).select("request_id", *c_cols)

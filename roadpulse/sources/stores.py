@@ -52,7 +52,11 @@ def load_observations(spark: SparkSession, landed: DataFrame, store: str, as_of,
                                              "completed boolean, error string, holder int")
     if "holder" not in manifest.columns:
         manifest = manifest.withColumn("holder", F.lit(None).cast("int"))
-    plan = refresh_plan(file_listing(landed), manifest.drop("holder")).cache()
+    # A file that no run of this store holds is loaded, whatever the manifest says.
+    held = manifest.filter(F.col("holder").isNotNull()).select("file_name", F.lit(True).alias("_held"))
+    plan = (refresh_plan(file_listing(landed), manifest.drop("holder")).join(held, "file_name", "left")
+            .withColumn("action", F.when((F.col("action") == "keep") & F.col("_held").isNull(), "load")
+                        .otherwise(F.col("action"))).drop("_held").cache())
     to_load = plan.filter(F.col("action") == "load").select(F.col("file_name").alias("source_file"))
     fresh = normalize_observations(landed.join(to_load, "source_file", "left_semi"), as_of)
     fresh.write.mode("overwrite").partitionBy("source_file").parquet(f"{store}/obs/run={run_id}")
@@ -76,7 +80,7 @@ def current_observations(spark: SparkSession, store: str) -> DataFrame:
     manifest = current_manifest(spark, store)
     obs = spark.read.option("basePath", f"{store}/obs").parquet(f"{store}/obs")
     held = manifest.select(F.col("file_name").alias("source_file"), F.col("holder").alias("run"))
-    return obs.join(F.broadcast(held), ["source_file", "run"], "left_semi").drop("run")
+    return obs.join(held, ["source_file", "run"], "left_semi").drop("run")
 
 
 def write_medallion(raw: DataFrame, out: str, as_of) -> None:

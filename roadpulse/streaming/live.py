@@ -67,13 +67,13 @@ def live_road_state(scored: DataFrame, as_of: Column, ttl_seconds: float = 120.0
 
 
 def event_history_rows(scored: DataFrame, written_at: Column) -> DataFrame:
-    """History rows for scored readings with a non-empty key; the id is a hash
-    of the request id, so a retried batch writes the same ids again."""
+    """History rows for scored readings with a non-empty key; the id is
+    the request id, so a retried batch writes the same ids again."""
     rows = scored.filter(F.col("location_key") != "")
     payload = F.to_json(F.struct(*[F.col(c) for c in scored.columns
                                    if c not in ("batch_id", "received_at")]))
     return rows.select(
-        F.abs(F.xxhash64("request_id", F.lit("history"))).alias("id"),
+        F.col("request_id").alias("id"),
         "location_key", "road_id", "district", "road_name", "event_time",
         F.col("avg_speed").alias("speed_kmph"), "vehicle_count", "status", "risk_score",
         "accident_severity", "weather_condition", payload.alias("payload"), written_at.alias("created_at"))
@@ -106,7 +106,7 @@ def _live_state_update(ttl_ms: int):
             if best is None or (pd.Timestamp(cand[2]), cand[1]) > (pd.Timestamp(best[2]), best[1]):
                 best = cand
         state.update(best)
-        state.setTimeoutTimestamp(int(pd.Timestamp(best[2]).timestamp() * 1000) + ttl_ms)
+        state.setTimeoutTimestamp(int(pd.Timestamp(best[2]).timestamp() * 1000) + 1)
         yield pd.DataFrame([{"location_key": location_key, "road_id": best[0], "request_id": best[1],
                              "event_time": best[2], "avg_speed": best[3], "status": best[4],
                              "risk_score": best[5], "expired": False}])
@@ -116,13 +116,16 @@ def _live_state_update(ttl_ms: int):
 def evicting_live_state(scored_stream: DataFrame, ttl_seconds: float = 120.0) -> DataFrame:
     """Latest reading per key kept in streaming state; a key whose newest
     reading falls behind the watermark by more than the TTL is removed from
-    state and emitted once with `expired` set."""
+    state and emitted once with `expired` set.
+
+    The watermark trails by the TTL, so a reading that is late but still within
+    it counts, even if another key is ahead."""
     import sys
     from pyspark import cloudpickle
     from pyspark.sql.streaming.state import GroupStateTimeout
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = scored_stream.filter(F.col("location_key") != "").select(
         "location_key", "road_id", "request_id", "event_time", "avg_speed", "status", "risk_score")
-    return (rows.withWatermark("event_time", "0 seconds").groupBy("location_key")
+    return (rows.withWatermark("event_time", f"{ttl_seconds} seconds").groupBy("location_key")
             .applyInPandasWithState(_live_state_update(int(ttl_seconds * 1000)), STATE_OUTPUT_SCHEMA,
                                     STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout))

@@ -75,3 +75,12 @@ def test_stored_snapshot_equals_single_pass(spark, odd):
     from roadpulse.plans.common import ROAD_COLUMNS, observations
     obs = observations(spark, odd).select(*ROAD_COLUMNS)
     assert _rows(latest_road_state(obs, stored=True)) == _rows(latest_road_state(obs))
+
+
+def test_files_recorded_elsewhere_are_loaded(spark, tiny, tmp_path):
+    """A manifest of another store says nothing about what this one holds."""
+    landed = spark.read.parquet(f"{tiny}/vehicle_obs.parquet")
+    manifest = spark.read.parquet(f"{tiny}/load_manifest.parquet")
+    store = str(tmp_path / "store")
+    load_observations(spark, landed, store, AS_OF, manifest)
+    assert current_observations(spark, store).count() == landed.count()
