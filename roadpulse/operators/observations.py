@@ -9,12 +9,14 @@ district that holds a large share of all rows never lands in one task whole.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (or_number, or_text, parse_iso_timestamp, risk_score, round_half_up,
                          speed_status)
+from ..session import materialize
 from ._schema import maybe, maybe_number, weather_text
 from .barrier import computed_once
 
@@ -143,6 +145,36 @@ def latest_road_state(obs: DataFrame, key: str = "road_id",
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
 
 
+# Room for every 64-bit id between two microseconds; a missing id is the least one.
+ID_SPAN = 2 * 10 ** 19
+NO_ID = -2 ** 63
+
+
+def road_snapshot(raw: DataFrame, as_of) -> DataFrame:
+    """The newest observation per road, straight from landed telemetry.
+
+    A first scan reads only what tells the road, time and id, and finds each
+    road's newest id as the greatest number made of both, which is a hash
+    aggregate. That table (one row per road) is written, so Spark knows its size
+    and broadcasts it if it is small. The second scan flattens and scores only
+    the rows it names, and reads only the columns the caller uses.
+    """
+    if "obs_id" not in raw.columns:
+        return latest_road_state(normalize_observations(raw, as_of))
+    keys = normalize_observations(raw, as_of, compute_once=False).select(
+        "road_id", F.unix_micros("event_time").cast("decimal(18,0)").alias("at"),
+        F.coalesce("obs_id", F.lit(NO_ID)).cast("decimal(19,0)").alias("id"))
+    span, half = F.lit(Decimal(ID_SPAN)), F.lit(Decimal(ID_SPAN // 2))
+    newest = keys.groupBy("road_id").agg(F.max(F.col("at") * span + F.col("id")).alias("newest"))
+    newest = materialize(newest.select((F.pmod(F.col("newest") + half, span) - half).cast("bigint").alias("_newest")),
+                         "newest-ids")
+    rows = raw.join(newest, F.coalesce(raw["obs_id"].cast("bigint"), F.lit(NO_ID)) == newest["_newest"], "left_semi")
+    # an id that occurs more than once brings older rows along
+    order = Window.partitionBy("road_id").orderBy(F.desc("event_time"), F.desc("obs_id"))
+    return (normalize_observations(rows, as_of, compute_once=False)
+            .withColumn("_age", F.row_number().over(order)).filter("_age = 1").drop("_age"))
+
+
 def exact_sum(c, scale: int) -> Column:
     """Sum of values that carry `scale` decimals, through decimals, so the
     result does not depend on the order in which partitions are combined."""

@@ -3,6 +3,8 @@ targets derived and repaired, and the analytics read from it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,16 @@ def _nested_or_flat(raw: DataFrame, nested: str, flat: str, cast: str = "string"
     return F.coalesce(maybe(raw, nested, cast), maybe(raw, flat, cast))
 
 
-def clean_vehicles(raw: DataFrame) -> DataFrame:
+# What makes a row usable.
+USABLE_BY = ("event_time", "speed_kmph", "latitude", "longitude")
+
+
+def clean_vehicles(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Flattened, coerced telemetry without rows lacking a usable time, speed
     or position; adds the folded location key and re-typed alerts.
 
-    Keeps the reported fields the consistency check and the targets need.
+    Keeps the reported fields the consistency check and the targets need, or
+    only `columns`; then nothing else is read or computed.
     """
     speed = maybe_number(raw, "speed_kmph")
     lat = F.coalesce(maybe_number(raw, "coordinates.latitude"), maybe_number(raw, "lat"))
@@ -56,12 +63,18 @@ def clean_vehicles(raw: DataFrame) -> DataFrame:
           & F.col("longitude").isNotNull() & ~F.isnan("longitude")
           & F.col("speed_kmph").between(0, 180)
           & (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
+    if columns:
+        flat = flat.select(*[c for c in flat.columns if c in columns or c in USABLE_BY])
     # parse once, then filter on the parsed values
-    return computed_once(flat).filter(ok)
+    clean = computed_once(flat).filter(ok)
+    return clean.select(*columns) if columns else clean
 
 
+# Published columns, and those that the training table is made of.
 CLEAN_COLUMNS = ("obs_id", "vehicle_id", "event_time", "speed_kmph", "latitude", "longitude",
                  "street", "district", "location_key", "alert_types")
+TRAINING_INPUTS = (*CLEAN_COLUMNS[:-1], "own_condition", "own_temp_c", "own_humidity", "eta_time",
+                   "reported_delay", "reported_level")
 
 # Consistency reasons, in the order they are reported.
 CONSISTENCY_REASONS = ("speed", "time", "eta", "delay", "level")
@@ -180,7 +193,7 @@ def build_unified(raw: DataFrame, hourly: DataFrame, accidents: DataFrame,
     `consistency` is 'keep' (no gate), 'drop' (drop flagged rows) or
     'strict' (fail if any row is flagged).
     """
-    clean = clean_vehicles(raw)
+    clean = clean_vehicles(raw, TRAINING_INPUTS)
     if consistency == "drop":
         clean = enforce_consistency(clean, strict=False)
     elif consistency == "strict":

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.observations import latest_road_state, normalize_observations
+from ..operators.observations import normalize_observations, road_snapshot
 from ..session import materialize as materialize_table
 from ..session import prepare_session
 from ..sources.tables import read_table
@@ -43,12 +43,10 @@ def roads(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool
     """The road snapshot: the newest observation per road id.
 
     With `materialize`, the snapshot (one row per road) is written once to the
-    checkpoint folder, for plans that read it several times. `columns` narrows
-    the snapshot (it must keep road_id, event_time and obs_id).
+    checkpoint folder, for plans that read it several times; `columns` are then
+    the ones it keeps.
     """
-    narrow = len(columns) < len(ROAD_COLUMNS)
-    obs = observations(spark, root, as_of, narrow=narrow).select(*columns)
-    snap = latest_road_state(obs)
+    snap = road_snapshot(table(spark, root, "vehicle_obs"), as_of).select(*columns)
     if materialize:
         snap = materialize_table(snap, "road-snapshot")
     return snap

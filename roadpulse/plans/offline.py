@@ -12,8 +12,8 @@ from ..operators import weather as we
 from .common import table
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return off.clean_vehicles(table(spark, root, "vehicle_obs"))
+def _clean(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return off.clean_vehicles(table(spark, root, "vehicle_obs"), columns)
 
 
 def _hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -31,22 +31,24 @@ def unified(spark: SparkSession, root: str, consistency: str = "keep") -> DataFr
 
 
 def clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
-    return _clean(spark, root).select(*off.CLEAN_COLUMNS)
+    return _clean(spark, root, *off.CLEAN_COLUMNS)
 
 
 def check_consistency(spark: SparkSession, root: str) -> DataFrame:
-    return off.consistency_flags(_clean(spark, root)).select("obs_id", "flagged", "reasons")
+    clean = _clean(spark, root, "obs_id", "event_time", "speed_kmph", "eta_time", "reported_delay", "reported_level")
+    return off.consistency_flags(clean).select("obs_id", "flagged", "reasons")
 
 
 def join_weather(spark: SparkSession, root: str) -> DataFrame:
-    j = off.join_weather(_clean(spark, root), _hourly(spark, root))
+    j = off.join_weather(_clean(spark, root, "obs_id", "event_time"), _hourly(spark, root))
     w = F.col("weather")
     return j.select("obs_id", w["weather_time"].alias("weather_time"), w["temp_c"].alias("temp_c"),
                     w["humidity"].alias("humidity"), w["conditions"].alias("conditions"))
 
 
 def join_accidents(spark: SparkSession, root: str) -> DataFrame:
-    j = off.accident_fields(off.join_accidents(_clean(spark, root), _accidents(spark, root)))
+    clean = _clean(spark, root, "obs_id", "event_time", "location_key")
+    j = off.accident_fields(off.join_accidents(clean, _accidents(spark, root)))
     return j.select("obs_id", "report_id", "accident_severity",
                     F.col("accident_km").alias("congestion_km"),
                     F.col("accident_vehicles").alias("number_of_vehicles"),
@@ -80,7 +82,7 @@ def congestion_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accident_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return off.accident_hotspots(_clean(spark, root), _accidents(spark, root))
+    return off.accident_hotspots(_clean(spark, root, "speed_kmph", "location_key"), _accidents(spark, root))
 
 
 def weather_congestion_impact(spark: SparkSession, root: str) -> DataFrame:
