@@ -29,6 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs
+    # The row travels as one column, so that names of its columns cannot clash.
     found = identify(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"), profiles)
     return found.where(F.col("language") != UNKNOWN).select("row.*")
 

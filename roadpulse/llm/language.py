@@ -9,6 +9,7 @@ more than a penalty for the added proportion.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -136,25 +137,26 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     docs = docs.drop("language", "language_share")
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    def run(batches):
+    # Only texts travel to Python, and only names and shares travel back.
+    @F.arrow_udf("language string, share double")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        for batch in batches:
-            data, offsets = utf8(batch["text"])
+        for texts in batches:
+            data, offsets = utf8(texts)
+            names, tops = [], []
             for a, b in row_groups(offsets):
                 shares = mixture(model, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                rows = batch.slice(a, b - a)
-                names, tops = [], []
-                for share, text in zip(shares, rows["text"].to_pylist()):
+                for share, text in zip(shares, texts.slice(a, b - a).to_pylist()):
                     known = len(share) and text and LETTER.search(text)
                     best = int(np.argmax(share)) if known else None
                     names.append(UNKNOWN if best is None else model.languages[best])
                     tops.append(0.0 if best is None else min(1.0, float(share[best])))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(names, pa.string()), pa.array(tops, pa.float64())],
-                    names=[*rows.schema.names, "language", "language_share"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(tops, pa.float64())],
+                                             names=["language", "share"])
 
-    schema = docs.withColumn("language", F.lit("")).withColumn("language_share", F.lit(0.0)).schema
-    return docs.mapInArrow(run, schema)
+    rows = docs.withColumns({"language": found("text")})
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns],
+                       F.col("language.language").alias("language"), F.col("language.share").alias("language_share"))
 
 
 def held_out(doc_id: str = "doc_id"):
