@@ -3,7 +3,9 @@
 The k-mers are runs of five words, labelled by how often they occurred before in
 the text. Each of several hashes picks the two least k-mers and keeps them in
 text order, so texts meet more often the fewer edits lie between them. Texts
-that meet are compared by a banded alignment of their k-mers.
+that meet are compared by a banded alignment of their k-mers: first with a few
+pivots of their buckets, then, where a bucket still holds texts of several
+groups, with all texts that share one of their rarest k-mers.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from .repeats import identified
 WORDS = 5
 SKETCHES = 14  # texts of similarity 0.8 meet in none with probability 1e-6
 SPLIT = 500    # texts compared with one pivot in one task
+COUNTERS = 1 << 20  # cells that estimate how common a k-mer is
+PIECE = 1 << 16     # cells that travel together
 
 
 def labelled_grams(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -111,15 +115,19 @@ def _sketch(texts: DataFrame, sketches: int) -> DataFrame:
     return texts.select("text_hash", "text").mapInArrow(run, "text_hash bigint, bucket bigint").distinct()
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """The texts (text_hash) of each bucket that holds `n` of them, two or more."""
+    sizes = sketches.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return materialize(sketches.join(sizes, "bucket"), "buckets")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
     """Pairs of each text with pivots of its buckets.
 
     The first pivot is the text that shares most with others: in a group of
     copies, the one that the others were made from. Two more are the texts of
     least and greatest hash. No bucket is ever gathered.
     """
-    sizes = sketches.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = materialize(sketches.join(sizes, "bucket"), "buckets")
     weights = met.groupBy("text_hash").agg(F.sum("n").alias("weight"))
     weighed = met.select("bucket", "text_hash").join(weights, "text_hash")
     pivots = weighed.groupBy("bucket").agg(F.max(F.struct("weight", "text_hash")).alias("best"),
@@ -159,6 +167,106 @@ def _compare(pairs: DataFrame, grams: DataFrame, similarity: float) -> DataFrame
             .sortWithinPartitions("pivot", "part", F.asc_nulls_first("text")).mapInArrow(run, "a bigint, b bigint"))
 
 
+def _unsettled(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts, with their component, of the buckets that hold texts of several
+    components. The pivots of a bucket of up to three texts leave no pair out."""
+    members = (met.where("n > 3").join(groups, F.col("text_hash") == F.col("node"), "left")
+               .select("bucket", F.col("text_hash").alias("member"), F.coalesce("component", "text_hash").alias("component")))
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+             .where("least < greatest"))
+    return materialize(members.join(mixed, "bucket", "left_semi").select("member", "component").distinct(), "unsettled")
+
+
+def _grams_of(batch: pa.RecordBatch):
+    """Row range, k-mers and offsets of each group of texts in the batch."""
+    data, offsets = utf8(batch["text"])
+    for a, b in row_groups(offsets):
+        yield a, b, *labelled_grams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+
+
+def _count_grams(texts: DataFrame) -> np.ndarray:
+    """How many k-mers of `texts` fall into each of the cells."""
+
+    def count(batches):
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, hashes, _ in _grams_of(batch):
+                cells, times = np.unique(hashes & np.uint64(COUNTERS - 1), return_counts=True)
+                counts[cells.astype(np.int64)] += times
+        for piece, part in enumerate(counts.reshape(-1, PIECE)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": [part.tobytes()]})
+
+    def merge(batches):
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                merged[piece] = merged.get(piece, 0) + np.frombuffer(counts, np.int64)
+        for piece, counts in merged.items():
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([piece], pa.int32()), "counts": [counts.tobytes()]})
+
+    schema = "piece int, counts binary"
+    total = np.zeros((COUNTERS // PIECE, PIECE), np.int64)
+    for piece, counts in texts.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(merge, schema).collect():
+        total[piece] = np.frombuffer(counts, np.int64)
+    return total.reshape(-1)
+
+
+def _rare_pairs(texts: DataFrame, similarity: float, split: int = SPLIT) -> DataFrame:
+    """All pairs of `texts` (text_hash, text, component) of different components
+    that can be similar enough.
+
+    Each text's k-mers are ranked from rare to common. Two near copies share a
+    k-mer among their first ranks, and after the first one that they share both
+    have enough k-mers left. What a large family has in common ranks last, so its
+    members meet only if they share more than that. The counts need not be exact:
+    any order that is the same for all texts finds every pair.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_count_grams(texts))
+
+    def rank(batches):
+        for batch in batches:
+            names, component = np.asarray(batch["text_hash"]), np.asarray(batch["component"])
+            for a, _, hashes, edges in _grams_of(batch):
+                sizes = np.diff(edges)
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                common = counts.value[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                order = np.lexsort((hashes, common, text))
+                place = np.arange(len(order)) - edges[text]
+                first = place <= sizes[text] * (1 - similarity) + 1e-9
+                text, place = text[first], place[first]
+                yield pa.RecordBatch.from_pydict({
+                    "gram": hashes[order[first]].view(np.int64), "text": names[a + text],
+                    "component": component[a + text], "size": sizes[text].astype(np.int32),
+                    "behind": (sizes[text] - place).astype(np.int32)})
+
+    share = similarity / (1 + similarity)  # of both texts' k-mers, that near copies have in common
+    ranked = materialize(texts.select("text_hash", "text", "component").mapInArrow(
+        rank, "gram bigint, text bigint, component bigint, size int, behind int"), "rare-grams")
+    # The shorter text of a pair has more of its k-mers in common, so fewer ranks count.
+    ranked = ranked.withColumn("short", F.col("behind") >= 2 * share * F.col("size") - 1e-9)
+    # A common k-mer's texts are cut into blocks, and every two blocks meet in one task.
+    blocks = (ranked.groupBy("gram").agg(
+        F.ceil(F.count_if("short") / split).cast("int").alias("rows"), F.ceil(F.count(F.lit(1)) / split).cast("int").alias("columns"),
+        F.min("component").alias("least"), F.max("component").alias("greatest"))
+        .where("rows > 0 AND least < greatest").select("gram", "rows", "columns"))
+    dealt = ranked.join(blocks, "gram")
+    own = F.xxhash64("text")
+
+    def side(rows: DataFrame, name: str, row, column) -> DataFrame:
+        rows = rows.withColumn("row", row).withColumn("column", column)
+        return rows.select("gram", "row", "column", *[F.col(c).alias(f"{name}_{c}") for c in ("text", "component", "size", "behind")])
+
+    one = side(dealt.where("short"), "a", F.pmod(own, "rows").cast("int"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    other = side(dealt, "b", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), F.pmod(own, "columns").cast("int"))
+    one = one.withColumnsRenamed({c: f"a_{c}" for c in ("gram", "row", "column")})
+    near = ((F.col("a_gram") == F.col("gram")) & (F.col("a_row") == F.col("row")) & (F.col("a_column") == F.col("column"))
+            & (F.col("a_component") != F.col("b_component"))
+            & (F.struct("a_size", "a_text") < F.struct("b_size", "b_text"))
+            & (F.least("a_behind", "b_behind") >= share * (F.col("a_size") + F.col("b_size")) - 1e-9))
+    return one.join(other, near).select(F.col("a_text").alias("text"), F.col("b_text").alias("pivot")).distinct()
+
+
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketches: int = SKETCHES) -> DataFrame:
     """Group texts that a chain of near copies connects.
 
@@ -172,7 +280,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketches: in
     last). Identical rows are marked alike. Other columns are ignored.
     """
     texts = identified(docs)
-    pairs = _candidates(_sketch(texts, sketches))
+    met = _buckets(_sketch(texts, sketches))
+    pairs = _candidates(met)
     wanted = pairs.select("text").union(pairs.select("pivot")).distinct()
     chosen = (texts.groupBy("text_hash").agg(F.min("doc_id").alias("_id"))
               .join(wanted, F.col("text_hash") == F.col("text")).select(F.col("text_hash").alias("_hash"), "_id"))
@@ -181,9 +290,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketches: in
 
     def cut(batches):
         for batch in batches:
-            data, offsets = utf8(batch["text"])
-            for a, b in row_groups(offsets):
-                hashes, edges = labelled_grams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            for a, b, hashes, edges in _grams_of(batch):
                 short = (hashes >> np.uint64(32)).astype(np.uint32).tobytes()
                 yield pa.RecordBatch.from_pydict({
                     "text_hash": batch["text_hash"].slice(a, b - a),
@@ -199,7 +306,13 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketches: in
     apart = (pairs.join(of, "text", "left").join(to, "pivot", "left")
              .where(F.coalesce("_one", "text") != F.coalesce("_other", "pivot")).select("text", "pivot")
              .join(best, ["text", "pivot"], "left_anti"))
-    groups = components(links.union(_compare(apart, grams, similarity)))
+    links = materialize(links.union(_compare(apart, grams, similarity)), "near-links")
+    groups = components(links)
+    # Last the texts that share a bucket but no pivot that is near both.
+    unsettled = _unsettled(met, groups)
+    if not unsettled.isEmpty():
+        rest = full.join(unsettled, F.col("text_hash") == F.col("member")).select("text_hash", "text", "component")
+        groups = components(links.union(_compare(materialize(_rare_pairs(rest, similarity), "pairs"), grams, similarity)))
     members = (texts.select("doc_id", "text_hash").join(groups, F.col("text_hash") == F.col("node"), "left")
                .select("doc_id", "text_hash", F.coalesce("component", "text_hash").alias("group_id")))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")

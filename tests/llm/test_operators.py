@@ -76,6 +76,18 @@ def test_near_copies_share_a_group(spark):
     assert sorted(i for i, r in found.items() if r.kept and i < 24) == list(range(12))
 
 
+def test_near_copies_in_a_large_family_share_a_group(spark):
+    # Made-up texts that share a passage of 280 words; each has a copy with 40 of its own 120 words replaced.
+    rng = np.random.default_rng(8)
+    words = lambda n: [f"w{x}" for x in rng.integers(0, 1 << 40, n)]
+    passage, pairs = words(280), 200
+    texts = [passage + words(120) for _ in range(pairs)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + [t[:-40] + words(40) for t in texts])]
+    found = {r.doc_id: r.group_id for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [i for i in range(pairs) if found[i] != found[i + pairs]] == []
+    assert len(set(found.values())) == pairs
+
+
 def test_packing_keeps_every_character(spark, odd_docs):
     rows = pack(odd_docs, capacity=64).collect()
     bins = defaultdict(int)
