@@ -23,6 +23,8 @@ from .components import components
 SAMPLE = 20_000     # vectors that the rotation is learned from
 BLOCK = 1024        # vectors of a table's cell compared at a time
 MISSED = 0.002      # share of links at the threshold that may meet in no table
+PAIRS = 20_000      # pairs at the threshold that this share is measured on
+TABLES = 64         # if more were needed, tables look at fewer bits
 
 
 class Quantizer(NamedTuple):
@@ -32,10 +34,34 @@ class Quantizer(NamedTuple):
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector in each table."""
-        signs = (vectors - self.mean) @ self.rotation > 0
+        signs = code(vectors, self.mean, self.rotation)
         return np.stack([signs[:, bits] @ (1 << np.arange(len(bits))) for bits in self.tables], axis=1)
 
 
+def code(vectors: np.ndarray, mean: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    return (vectors - mean) @ rotation > 0
+
+
+def choose_tables(sample: np.ndarray, mean: np.ndarray, rotation: np.ndarray, width: int, cosine: float) -> np.ndarray:
+    """Groups of up to `width` bits, as many as it takes for sampled vectors to
+    meet copies of them that are turned to the threshold."""
+    rng = np.random.default_rng(11)
+    units = sample[rng.integers(0, len(sample), PAIRS)]
+    aside = rng.normal(size=units.shape)
+    aside -= (aside * units).sum(axis=1, keepdims=True) * units
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    turned = cosine * units + math.sqrt(max(0.0, 1 - cosine * cosine)) * aside
+    differ = code(units, mean, rotation) != code(turned, mean, rotation)
+    while True:
+        tables, apart = [], differ
+        while len(tables) < TABLES:
+            tables.append(rng.choice(differ.shape[1], width, replace=False))
+            apart = apart[apart[:, tables[-1]].any(axis=1)]
+            if len(apart) <= MISSED * PAIRS:
+                return np.array(tables)
+        width -= 1
+
+
 def learn_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Mean and rotation of unit vectors: principal axes, turned until the signs fit best."""
     mean = sample.mean(axis=0)
@@ -55,13 +81,11 @@ def fit_quantizer(vectors: DataFrame, rows: int, cosine: float, sample: int = SA
     chosen = vectors.select("unit", F.xxhash64("node").alias("_order")).orderBy("_order").limit(sample).collect()
     if not chosen:
         return None
-    mean, rotation = learn_rotation(np.array([r.unit for r in chosen]))
+    units = np.array([r.unit for r in chosen])
+    mean, rotation = learn_rotation(units)
     bits = rotation.shape[1]
     width = min(bits, max(0, math.ceil(math.log2(rows / 256))))
-    meet = (1 - math.acos(cosine) / math.pi) ** width
-    tables = 1 if width == 0 else math.ceil(math.log(MISSED) / math.log(1 - meet))
-    rng = np.random.default_rng(11)
-    return Quantizer(mean, rotation, np.array([rng.choice(bits, width, replace=False) for _ in range(tables)]))
+    return Quantizer(mean, rotation, choose_tables(units, mean, rotation, width, cosine))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE, block: int = BLOCK) -> DataFrame:

@@ -64,6 +64,19 @@ def test_vectors_linked_as_by_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903))
 
 
+def test_vectors_with_a_common_part_are_linked(spark):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(unit(rng.normal(size=(3000, 64))) + 3 * unit(rng.normal(size=(1, 64))))
+    aside = rng.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    rows = np.concatenate([base, 0.9801 * base + np.sqrt(1 - 0.9801 ** 2) * aside])
+    found = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")).collect()}
+    links = (unit(rows) @ unit(rows).T >= 0.98).sum() - len(rows)
+    assert 0.995 * links <= sum(found.values()) <= links
+
+
 def test_near_copies_share_a_group(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 5000, 200)) for _ in range(12)]
