@@ -9,10 +9,12 @@ cosine of the original vectors.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from .arrays import mix, whole_groups
 from .components import components
 
 SAMPLE = 20_000     # vectors that the rotation is learned from
+CELL = 256          # vectors that a table's cell should hold
 BLOCK = 1024        # vectors of a table's cell compared at a time
 MISSED = 0.002      # share of links at the threshold that may meet in no table
 PAIRS = 20_000      # pairs at the threshold that this share is measured on
@@ -75,16 +78,16 @@ def learn_rotation(sample: np.ndarray, rounds: int = 40, seed: int = 5) -> tuple
     return mean, axes @ turn
 
 
-def fit_quantizer(vectors: DataFrame, rows: int, cosine: float, sample: int = SAMPLE) -> Quantizer | None:
+def fit_quantizer(vectors: DataFrame, length: int, rows: int, cosine: float, sample: int = SAMPLE) -> Quantizer:
     """Learn from the `sample` rows of least hash. Tables look at more bits the
-    more rows there are, and are as many as their recall needs."""
+    more rows there are, and are as many as their recall needs. Few rows share one cell."""
+    if rows <= CELL:
+        return Quantizer(np.zeros(length), np.zeros((length, 1)), np.zeros((1, 0), int))
     chosen = vectors.select("unit", F.xxhash64("node").alias("_order")).orderBy("_order").limit(sample).collect()
-    if not chosen:
-        return None
     units = np.array([r.unit for r in chosen])
     mean, rotation = learn_rotation(units)
     bits = rotation.shape[1]
-    width = min(bits, max(0, math.ceil(math.log2(rows / 256))))
+    width = min(bits, math.ceil(math.log2(rows / CELL)))
     return Quantizer(mean, rotation, choose_tables(units, mean, rotation, width, cosine))
 
 
@@ -93,8 +96,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
 
     Takes vec_id, embedding, label. Equal vectors are compared once and counted
     as often as they occur. Vectors that are null, all zero or hold a null or
-    non-finite component, and vectors without a label, link with nothing; so do,
-    but for equal ones, vectors of another length than most.
+    non-finite component, and vectors without a label, link with nothing. Only
+    vectors of the same length are compared.
 
     Returns vec_id, n_links (other rows linked directly), component_id (least
     vec_id that links lead to) and kept (whether that is its own) for every row.
@@ -110,17 +113,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     classes = materialize(classes.withColumn("norm", norm).withColumn(
         "unit", F.transform("embedding", lambda x: x.cast("double") / F.col("norm"))).drop("embedding", "norm"), "vectors")
-    sizes = classes.groupBy(F.size("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length, count = (sizes["size"], sizes["count"]) if sizes else (0, 0)
-    usual = classes.where(F.size("unit") == length)
-    shared = classes.sparkSession.sparkContext.broadcast(fit_quantizer(usual, count, cosine, sample))
+    sizes = classes.groupBy(F.size("unit").alias("length")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    shared = classes.sparkSession.sparkContext.broadcast({
+        r.length: fit_quantizer(classes.where(F.size("unit") == r.length), r.length, r.rows, cosine, sample) for r in sizes})
 
     def file(batches):
-        for batch in batches:
-            unit = np.asarray(batch["unit"].flatten()).reshape(batch.num_rows, -1)
-            cells = shared.value.cells(unit)
+        for length, batch in ((n, part) for batch in batches for n, part in by_length(batch)):
+            unit = np.asarray(batch["unit"].flatten()).reshape(-1, length)
+            cells = shared.value[length].cells(unit)
             labels = batch["label"].to_pylist()
-            known = {name: hash_text(name) for name in set(labels)}
+            known = {name: hash_text(f"{length} {name}") for name in set(labels)}
             label = np.array([known[name] for name in labels], np.uint64)
             for table in range(cells.shape[1]):
                 key = mix(mix(label + np.uint64(table)) ^ cells[:, table].astype(np.uint64))
@@ -128,7 +130,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
                     "cell": pa.array(key.view(np.int64)), "table": pa.array(np.full(batch.num_rows, table, np.int32)),
                     "node": batch["node"], "copies": batch["copies"], "unit": batch["unit"]})
 
-    filed = usual.mapInArrow(file, "cell bigint, table int, node bigint, copies bigint, unit array<double>")
+    filed = classes.mapInArrow(file, "cell bigint, table int, node bigint, copies bigint, unit array<double>")
     # Large cells are cut into blocks, and every two blocks of a cell meet in one task.
     parts = filed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"),
                                       F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -140,14 +142,15 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
 
     def compare(batches):
         for rows in whole_groups(batches, "meeting"):
-            unit = np.asarray(rows["unit"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
-            cells = shared.value.cells(unit)
+            vectors = rows["unit"].combine_chunks()
+            values, starts = np.asarray(vectors.flatten()), np.append(0, np.cumsum(pc.list_value_length(vectors)))
             meeting, node, copies, table, own, alone = (
                 np.asarray(rows[c]) for c in ("meeting", "node", "copies", "table", "own", "alone"))
             edges = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1])).tolist() + [len(meeting)]
             found = []
             for a, b in zip(edges, edges[1:]):
-                near = unit[a:b] @ unit[a:b].T >= cosine
+                unit = values[starts[a]:starts[b]].reshape(b - a, -1)  # a cell's vectors have one length
+                near = unit @ unit.T >= cosine
                 near[np.arange(b - a), np.arange(b - a)] = False
                 if not alone[a]:
                     near &= own[a:b, None] != own[a:b]
@@ -155,7 +158,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
                 if not len(i):
                     continue
                 # Count a pair in the first table where it meets.
-                first = (cells[a + i] == cells[a + j]).argmax(axis=1) == table[a]
+                cells = shared.value[unit.shape[1]].cells(unit)
+                first = (cells[i] == cells[j]).argmax(axis=1) == table[a]
                 total = np.bincount(i[first], copies[a + j[first]], minlength=b - a).astype(np.int64)
                 linked = np.unique(i)
                 found.append((node[a + linked], total[linked], node[a + spread_least(i, j, b - a)[linked]]))
@@ -179,6 +183,13 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, sample: int = SAMPLE,
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each vector length."""
+    lengths = np.asarray(pc.list_value_length(batch["unit"]))
+    for length in np.unique(lengths).tolist():
+        yield length, batch.filter(pa.array(lengths == length))
+
+
 def spread_least(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
     """The least row that each row reaches over the links i-j (both ways, sorted by i)."""
     reach = np.arange(size)

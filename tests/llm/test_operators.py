@@ -77,6 +77,24 @@ def test_vectors_with_a_common_part_are_linked(spark):
     assert 0.995 * links <= sum(found.values()) <= links
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for length, count in ((16, 400), (8, 300), (5, 20)):
+        base = rng.normal(size=(count, length))
+        rows += [v.tolist() for v in np.concatenate([base, base * 2 + 1e-3])]
+    found = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame(
+        [(i, v, 1) for i, v in enumerate(rows)], "vec_id bigint, embedding array<double>, label int"), block=100).collect()}
+    expected = []
+    for length in (16, 8, 5):
+        unit = np.array([v for v in rows if len(v) == length])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        expected += ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert min(expected) > 0
+    assert sum(expected) * 0.995 <= sum(found.values()) <= sum(expected)
+    assert all(found[i] <= n for i, n in enumerate(expected))
+
+
 def test_near_copies_share_a_group(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 5000, 200)) for _ in range(12)]
