@@ -48,7 +48,8 @@ def pack(docs: DataFrame, capacity: int = 8192) -> DataFrame:
     Each text takes one more place, for its end mark. Longer texts are cut into
     full pieces, which fill bins alone, and a rest. Documents are dealt by a hash
     into groups of 8192, packed one group a task, so no source or group of copies
-    can gather in one place.
+    can gather in one place. Texts of one source stay apart, unless a group has more
+    of them than bins to come: then some share a bin, so that no bin stays near empty.
 
     Returns one row for each piece: bin_id, slot (order in the bin), doc_id,
     text_hash (with doc_id it names the row), start and length (characters of the
