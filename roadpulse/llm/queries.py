@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_work_dir
 from .bpe import encode_texts
 from .embeddings import link_vectors
 from .language import held_out, identify, learn_profiles, training_rows
@@ -17,6 +18,7 @@ from .phrases import fingerprint_with_edits
 from .sharding import interleave
 from .substring_dedup import remove_repeated_words
 from .suffix_dedup import remove_repeated_bytes
+from .token_files import store_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +87,14 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, and which one stays."""
     return group_near_duplicates(_table(spark, folder, "documents")).select("doc_id", "group_id", "kept")
+
+
+def stored_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of all documents, written to compressed files and read back: place, count and checksum.
+
+    `tokenizer` is the path of a tokenizer's JSON file on the driver. Id 0 ends each document.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        stored = store_texts(_table(spark, folder, "documents"), file.read(), fresh_work_dir(spark, "token-files"), end_id=0)
+    return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                         F.crc32("ids").alias("ids_crc32"))
