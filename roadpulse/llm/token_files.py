@@ -6,7 +6,7 @@ codes are stored, since canonical codes follow from them.
 
 A set of files has three parts. `blocks` holds runs of whole documents in ascending
 doc_id order: who they are, how many ids each has, the bits, and the bit at which
-every 256th id starts. `codes` holds the length of each id's code. `starts` holds the
+every 128th id starts. `codes` holds the length of each id's code. `starts` holds the
 number of ids before each block. A block is decoded without any other, all its
 checkpoints side by side, by a table that maps the next 20 bits to an id.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,42 +28,75 @@ from tokenizers import Tokenizer
 from ..session import materialize
 
 LONGEST = 20       # bits of the longest code
-BLOCK = 1 << 19    # ids from which a block is full
-CHECKPOINT = 256   # ids between two checkpoints
-MEMO = 500_000     # distinct words whose ids a task remembers
+BLOCK = 1 << 20    # ids from which a block is full
+CHECKPOINT = 128   # ids between two checkpoints
+MEMO = 1_000_000   # distinct words whose ids a Python worker remembers
 TEXTS = 200        # texts encoded together
-# No token reaches from a visible character over the white space behind it, so
-# such places cut a text into words that can be encoded alone.
-WORDS = re.compile(r"\s*\S+|\s+")
+# No token reaches from a visible character over the white space behind it, nor
+# from a letter over an ASCII character that is none. Such places cut a text into
+# words that can be encoded alone. LETTERS are Latin and Cyrillic.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ"
+MARKS = r"!-/:-@\[-`{-~"
+WORDS = re.compile(rf"\s*[{LETTERS}]+(?![^\s0-9{MARKS}])|[{MARKS}]+(?!\S)|\s*\S+|\s+")
 # Characters that Python counts as white space, and tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+def _packed(ids: list[int] | np.ndarray, width: int) -> bytes:
+    """Ids as little-endian integers of `width` bytes each."""
+    return np.array(ids, "<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def _unpacked(data: bytes | pa.Buffer | None, width: int) -> np.ndarray:
+    lean = np.frombuffer(data or b"", np.uint8).reshape(-1, width)
+    ids = np.zeros((len(lean), 4), np.uint8)
+    ids[:, :width] = lean
+    return ids.view("<u4").ravel()
+
+
 class _Words:
     """Encodes texts word by word, each distinct one once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, width: int):
+        self.width = width
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        special = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        # Each character of a token stands for a byte, but in special tokens.
+        tokens = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | special
+        self.sizes = np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)])
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words. Those between two white spaces are joined to one text, and
+        the ids told apart by the lengths of their tokens."""
+        inner = [word for word in new if word[0] == " " and not word[-1].isspace()]
+        ends = np.cumsum([len(word.encode()) for word in inner])
+        if inner:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(inner)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.append(0, np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.width
+            data = _packed(ids, self.width)
+            self.known.update(zip(inner, (data[a:b] for a, b in pairwise(cuts.tolist()))))
+        others = list(new.difference(inner))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((word, _packed(one.ids, self.width)) for word, one in zip(others, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        """The packed ids of each text."""
         split = [[text] if SEPARATORS.search(text) else WORDS.findall(text) for text in texts]
         if len(self.known) > MEMO:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(some, found))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def tokenize(docs: DataFrame, definition: str, end_id: int | None = None) -> DataFrame:
-    """doc_id and ids (binary, little-endian unsigned 32-bit integers) of every whole text.
+_coders: dict[tuple[str, int], _Words] = {}  # what a Python worker has learned, kept for its next task
+
+
+def tokenize(docs: DataFrame, definition: str, end_id: int | None = None, width: int = 4) -> DataFrame:
+    """doc_id and ids (binary, little-endian integers of `width` bytes) of every whole text.
 
     `definition` is the JSON text of a byte-level BPE tokenizer; the strings of its
     special tokens count as such. `end_id` is appended to every document. A null text
@@ -70,10 +104,11 @@ def tokenize(docs: DataFrame, definition: str, end_id: int | None = None) -> Dat
     its ids whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+    end = b"" if end_id is None else _packed([end_id], width)
 
     def run(batches):
-        words = _Words(shared.value)
+        key = shared.value, width
+        words = _coders.get(key) or _coders.setdefault(key, _Words(*key))
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
@@ -83,16 +118,15 @@ def tokenize(docs: DataFrame, definition: str, end_id: int | None = None) -> Dat
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
-def _id_counts(tokens: DataFrame) -> DataFrame:
+def _id_counts(tokens: DataFrame, width: int) -> DataFrame:
     """How often each id occurs: id, n."""
     def run(batches):
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                some = np.bincount(np.frombuffer(ids.as_buffer(), "<u4")) if ids.is_valid else counts[:0]
-                if len(some) > len(counts):
-                    some, counts = counts, some
-                counts[:len(some)] += some
+            some = np.bincount(_unpacked(b"".join(batch["ids"].drop_null().to_pylist()), width))
+            if len(some) > len(counts):
+                some, counts = counts, some
+            counts[:len(some)] += some
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
 
@@ -184,14 +218,14 @@ BLOCKS = ("part int, block int, n_ids bigint, doc_ids array<bigint>, counts arra
           "checkpoints array<bigint>")
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write `tokens` (doc_id, ids) below the new folder `path`, in ascending doc_id order.
+def write_token_files(tokens: DataFrame, path: str, width: int = 4) -> None:
+    """Write `tokens` (doc_id, ids of `width` bytes) below the new folder `path`, in ascending doc_id order.
 
     A null doc_id comes first, rows of equal doc_id follow their ids, and null ids
     count as none. `tokens` is read three times: pass a stored table. What the driver
     and each task hold of all documents is the number of bits for each id in use.
     """
-    counted = _id_counts(tokens).toPandas()  # no more rows than the vocabulary has
+    counted = _id_counts(tokens, width).toPandas()  # no more rows than the vocabulary has
     ids = counted["id"].to_numpy(np.int64)
     lengths = code_lengths(counted["n"].to_numpy(np.int64))
     spark = tokens.sparkSession
@@ -199,8 +233,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     def run(batches):
         encode, part = Codebook(*shared.value).encoder(), TaskContext.get().partitionId()
-        for block, rows in enumerate(_full_blocks(batches)):
-            numbers = [np.frombuffer(one or b"", "<u4") for _, one in rows]
+        for block, rows in enumerate(_full_blocks(batches, BLOCK * width)):
+            numbers = [_unpacked(one, width) for _, one in rows]
             joined = np.concatenate(numbers)
             bits, checkpoints = encode(joined)
             yield pa.RecordBatch.from_pylist([{
@@ -223,13 +257,13 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
      .write.parquet(f"{path}/starts"))
 
 
-def _full_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, bytes | None]]]:
+def _full_blocks(batches: Iterator[pa.RecordBatch], full: int) -> Iterator[list[tuple[int | None, bytes | None]]]:
     held, size = [], 0
     for batch in batches:
         for row in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
             held.append(row)
             size += len(row[1] or b"") + 4
-            if size >= BLOCK * 4:
+            if size >= full:
                 yield held
                 held, size = [], 0
     if held:
@@ -262,5 +296,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def store_texts(docs: DataFrame, definition: str, path: str, end_id: int | None = None) -> DataFrame:
     """Encode all texts, write them below `path`, and return what the files hold."""
-    write_token_files(materialize(tokenize(docs, definition, end_id), "token-ids"), path)
+    width = (Tokenizer.from_str(definition).get_vocab_size().bit_length() + 7) // 8  # as narrow as the vocabulary allows
+    write_token_files(materialize(tokenize(docs, definition, end_id, width), "token-ids"), path, width)
     return read_token_files(docs.sparkSession, path)

@@ -134,7 +134,7 @@ def leading_values(diagonal: np.ndarray, side: np.ndarray, k: int) -> np.ndarray
     reach = np.abs(np.append(side, 0)) + np.abs(np.append(0, side))
     low, high = np.full(k, (diagonal - reach).min()), np.full(k, (diagonal + reach).max())
     tiny = np.finfo(float).eps * max(np.abs(low[0]), np.abs(high[0]), np.finfo(float).tiny)
-    low, high = low - tiny, high + tiny
+    low, high, least = low - tiny, high + tiny, max(tiny * tiny, 1e-290)
     wanted = n - 1 - np.arange(k)  # eigenvalues below the one sought
     for _ in range(200):
         middle = (low + high) / 2
@@ -143,7 +143,7 @@ def leading_values(diagonal: np.ndarray, side: np.ndarray, k: int) -> np.ndarray
         below, pivot = np.zeros(k, int), np.ones(k)
         for i in range(n):
             pivot = diagonal[i] - middle - (side[i - 1] ** 2 / pivot if i else 0)
-            pivot = np.where(np.abs(pivot) < tiny * tiny, -tiny * tiny, pivot)
+            pivot = np.where(np.abs(pivot) < least, -least, pivot)
             below += pivot < 0
         low, high = np.where(below <= wanted, middle, low), np.where(below <= wanted, high, middle)
     return (low + high) / 2

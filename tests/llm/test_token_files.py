@@ -67,7 +67,7 @@ def test_files_hold_what_the_tokenizer_says(spark, tmp_path, definition):
 
 def test_several_blocks_and_partitions(spark, tmp_path):
     rng = np.random.default_rng(9)
-    rows = [(i, rng.geometric(0.001, 3000).astype("<u4").tobytes()) for i in range(700)] + [(800, None)]
+    rows = [(i, rng.geometric(0.001, 7000).astype("<u4").tobytes()) for i in range(700)] + [(800, None)]
     tokens = spark.createDataFrame(rows, "doc_id bigint, ids binary")
     coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -80,7 +80,7 @@ def test_several_blocks_and_partitions(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "files/starts")).count() > 3
     found = {r.doc_id: r for r in read_token_files(spark, str(tmp_path / "files")).collect()}
     assert [(i, bytes(found[i].ids)) for i, _ in rows] == [(i, data or b"") for i, data in rows]
-    assert [found[i].start for i in range(700)] == list(range(0, 2_100_000, 3000))
+    assert [found[i].start for i in range(700)] == list(range(0, 4_900_000, 7000))
 
 
 def test_empty_table(spark, tmp_path, definition):
