@@ -47,20 +47,21 @@ def remove_boilerplate(docs: DataFrame, sites: int = 10) -> DataFrame:
     Returns every row with its columns, `text` without those lines, and
     `n_lines` and `n_removed` (columns of these names are replaced).
     """
-    keyed = docs.drop("n_lines", "n_removed").withColumn("_text_hash", F.xxhash64("text"))
-    narrow = keyed.select("doc_id", F.col("_text_hash").alias("text_hash"), "source", "text")
+    docs = docs.drop("n_lines", "n_removed")
+    # The row travels as one column, so that names of its columns cannot clash.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_hash"))
+    narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "text")
     gone = (_lines(narrow).join(widespread_lines(narrow, sites), "line_hash")
             .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
-            .groupBy(F.col("doc_id").alias("_gone_id"), F.col("text_hash").alias("_gone_hash"))
-            .agg(F.collect_set("line_hash").alias("_gone")))
-    lines = F.split("text", "\n")
-    kept = F.when(F.col("_gone").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.array_contains("_gone", F.xxhash64(line)) | (F.trim(line) == "")))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("bigint")
-    columns = [c for c in keyed.columns if c != "_text_hash"]
-    return (keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone_id"))
-                       & (F.col("_text_hash") == F.col("_gone_hash")), "left")
-            .withColumn("_kept", kept)
-            .select(*[F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(c) for c in columns],
+            .groupBy("doc_id", F.col("text_hash").alias("gone_hash"))
+            .agg(F.collect_set("line_hash").alias("gone")))
+    text = F.col("row.text")
+    lines = F.split(text, "\n")
+    kept = F.when(F.col("gone").isNull(), lines).otherwise(
+        F.filter(lines, lambda line: ~F.array_contains("gone", F.xxhash64(line)) | (F.trim(line) == "")))
+    n_lines = F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("bigint")
+    return (keyed.join(gone, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("gone_hash")), "left")
+            .withColumn("kept", kept)
+            .select(*[F.array_join("kept", "\n").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
                     n_lines.alias("n_lines"),
-                    (n_lines - F.coalesce(F.when(F.col("text").isNotNull(), F.size("_kept")), F.lit(0))).alias("n_removed")))
+                    (n_lines - F.coalesce(F.when(text.isNotNull(), F.size("kept")), F.lit(0))).alias("n_removed")))

@@ -324,7 +324,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketches: in
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """`docs` with one row of each group of near duplicates."""
     kept = (group_near_duplicates(docs, similarity).where("kept")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return (docs.withColumn("_text_hash", F.xxhash64("text"))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-            .dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns))
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct())
+    # The row travels as one column, so that names of its columns cannot clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")))
+            .dropDuplicates(["doc_id", "text_hash"]).select("row.*"))

@@ -44,19 +44,20 @@ def count_repeated(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
     """Sketch what `hashes` yields for each batch of `frame`."""
 
     def sketch(batches):
-        counts = np.zeros(2 * cells, np.uint8)
+        once, twice = (np.zeros(max(1, 2 * cells // 8), np.uint8) for _ in range(2))
         for batch in batches:
             for found in hashes(batch):
                 for place in _places(found, cells):
                     place, times = np.unique(place, return_counts=True)
-                    counts[place] = np.minimum(counts[place] + np.minimum(times, 2), 2)
-        for block in range(0, 2 * cells // 8, BLOCK):
-            part = counts[block * 8:(block + BLOCK) * 8]
-            if part.any():
+                    byte, bit = place >> 3, np.uint8(1) << (place & 7).astype(np.uint8)
+                    again = (times > 1) | (once[byte] & bit > 0)
+                    np.bitwise_or.at(twice, byte[again], bit[again])
+                    np.bitwise_or.at(once, byte, bit)
+        for start in range(0, len(once), BLOCK):
+            if once[start:start + BLOCK].any():
                 yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block // BLOCK], pa.int32()),
-                    "once": [np.packbits(part > 0, bitorder="little").tobytes()],
-                    "twice": [np.packbits(part > 1, bitorder="little").tobytes()]})
+                    "block": pa.array([start // BLOCK], pa.int32()),
+                    "once": [once[start:start + BLOCK].tobytes()], "twice": [twice[start:start + BLOCK].tobytes()]})
 
     def merge(batches):
         merged = {}
