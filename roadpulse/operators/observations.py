@@ -208,12 +208,12 @@ def _pair(dimension: str, value: Column) -> Column:
     return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
 
 
-def category_counts(obs: DataFrame) -> DataFrame:
+def category_counts(obs: DataFrame, *by: str) -> DataFrame:
     """Counts and shares per (dimension, value) for five dimensions in one pass.
 
     Each row is expanded into its five (dimension, value) pairs and counted
-    with partial aggregation; the per-dimension total is a window over the
-    small aggregated result.
+    with partial aggregation. With `by`, the counts are kept apart by these
+    columns and have no shares.
     """
     pairs = F.array(
         _pair("vehicle_type", _blank_to(F.col("vehicle_type"), "Unknown")),
@@ -222,8 +222,13 @@ def category_counts(obs: DataFrame) -> DataFrame:
         _pair("district", _blank_to(F.col("district"), "Unknown")),
         _pair("street", _blank_to(F.col("road_name"), "Unknown")),
     )
-    counts = (obs.select(F.inline(pairs)).groupBy("dimension", "value")
+    counts = (obs.select(*by, F.inline(pairs)).groupBy(*by, "dimension", "value")
               .agg(F.count(F.lit(1)).alias("count")))
+    return counts if by else category_shares(counts)
+
+
+def category_shares(counts: DataFrame) -> DataFrame:
+    """Each value's share of its dimension, by a window over the small table of counts."""
     total = F.sum("count").over(Window.partitionBy("dimension"))
     return counts.select("dimension", "value", "count",
                          round_half_up(F.lit(100.0) * F.col("count") / total, 1).alias("pct"))

@@ -261,3 +261,10 @@ def weather_congestion_impact(unified: DataFrame) -> DataFrame:
         F.avg(F.col("congestion_flag").cast("double")).alias("congestion_rate"),
         F.avg("speed_kmph").alias("avg_speed"),
         F.avg("delay_minutes").alias("avg_delay"))
+
+
+def daily_targets(table: DataFrame) -> DataFrame:
+    """Observations, congested ones and mean delay and travel time for each UTC date."""
+    return table.groupBy(F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if(F.col("congestion_flag") == 1).alias("congested"),
+        exact_mean("delay_minutes", 1).alias("avg_delay"), exact_mean("travel_minutes", 1).alias("avg_travel"))
