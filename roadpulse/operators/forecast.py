@@ -87,12 +87,17 @@ def forecast(roads: DataFrame, scored: DataFrame | None = None, horizons=HORIZON
     return out.withColumn("delay", _delay(F.col("p"), F.col("sp"), F.col("rf"), F.col("w")))
 
 
+def outcome_columns() -> list[Column]:
+    """The rounded probability and the status it predicts."""
+    p = F.col("p")
+    return [round_half_up(p, 4).alias("probability"),
+            F.when(p >= F.col("tc"), "congested").otherwise("normal").alias("predicted_status")]
+
+
 def forecast_congestion(fc: DataFrame) -> DataFrame:
     p = F.col("p")
     return fc.select(
-        "road_id", F.col("h").cast("int").alias("horizon"),
-        round_half_up(p, 4).alias("probability"),
-        F.when(p >= F.col("tc"), "congested").otherwise("normal").alias("predicted_status"),
+        "road_id", F.col("h").cast("int").alias("horizon"), *outcome_columns(),
         F.when(p >= F.col("th"), "High").when(p >= F.col("tm"), "Moderate").otherwise("Low")
         .alias("predicted_level"))
 

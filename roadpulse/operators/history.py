@@ -53,3 +53,17 @@ def refresh_plan(listing: DataFrame, manifest: DataFrame) -> DataFrame:
         F.when(in_listing, F.col("l_rows")).otherwise(F.col("m_count")).cast("bigint").alias("record_count"),
         F.when(in_listing, F.lit(True)).otherwise(F.col("m_completed")).alias("completed"),
         F.when(in_listing, F.lit(None).cast("string")).otherwise(F.col("m_error")).alias("error"))
+
+
+def repair_speeds(history: DataFrame) -> DataFrame:
+    """`history` with speeds stored as 0 taken from the payload's avg_speed, and whether each was `repaired`.
+
+    A payload that is no JSON object, or whose avg_speed is no number, repairs nothing.
+    """
+    payload = F.try_parse_json("payload")
+    found = F.when(F.schema_of_variant(F.try_variant_get(payload, "$.avg_speed", "variant")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"),
+                   F.try_variant_get(payload, "$.avg_speed", "double"))
+    speed = F.when(F.col("speed_kmph") == 0, F.coalesce(found, "speed_kmph")).otherwise(F.col("speed_kmph"))
+    repaired = F.coalesce(speed != F.col("speed_kmph"), F.lit(False)).alias("repaired")
+    return history.select(*[speed.alias(c) if c == "speed_kmph" else F.col(f"`{c}`") for c in history.columns if c != "repaired"],
+                          repaired)

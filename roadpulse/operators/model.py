@@ -24,6 +24,8 @@ FEATURES = ("speed", "temp", "humidity", "severity", "km", "speed_sq", "speed_in
             "heat_humidity", "accident_load", "low_speed_flag", "very_low_speed_flag")
 SPEED_FEATURES = ("speed", "speed_sq", "speed_inv", "low_speed_flag", "very_low_speed_flag")
 LABEL = "congestion_flag"
+# What a model needs to know of a road besides its speed.
+CONDITIONS = ("weather_temp_c", "humidity_pct", "accident_severity", "congestion_km")
 REQUIRED_COLUMNS = ("speed_kmph", "congestion_level", LABEL, "delay_minutes", "travel_minutes")
 TARGET_RULES = ("null_speed", "level_mismatch", "bad_delay", "bad_travel", "travel_below_delay")
 
@@ -186,6 +188,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at `path`; its description is written last."""
+    return _exists(spark, f"{path}/meta")
+
+
 def _gbt(weighted: bool, params: dict) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features_vec")
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features_vec", seed=42, **params)
@@ -198,7 +205,7 @@ def train_congestion_model(train: DataFrame, path: str | None = None, force: boo
     """Fit (or reuse from `path`) the classifier on feature rows with a label
     and a `weight` column."""
     spark = train.sparkSession
-    if path and not force and _exists(spark, f"{path}/meta"):
+    if path and not force and is_saved(spark, path):
         return CongestionModel.load(spark, path)
     classes = [r[0] for r in train.select(LABEL).distinct().collect()]
     if not classes:
@@ -219,6 +226,8 @@ def score_congestion(roads: DataFrame, model: CongestionModel | None = None) ->
     """P(congested) per road: the model's when given, else from speed alone."""
     if model is None:
         return roads.select("road_id", "avg_speed", model_free_probability("avg_speed").alias("probability"))
+    # The snapshot writes a missing temperature or humidity as 0.
+    roads = roads.select(*[F.nullif(c, F.lit(0.0)).alias(c) if c in CONDITIONS[:2] else F.col(c) for c in roads.columns])
     feats = engineer_features(roads, speed="avg_speed", temp="weather_temp_c", humidity="humidity_pct",
                               severity="accident_severity", km="congestion_km")
     return model.probability(feats).select("road_id", "avg_speed", "probability")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import accident_impact as ai
 from ..operators import accidents as ac
 from ..operators import offline as off
 from ..operators import weather as we
@@ -85,5 +86,21 @@ def accident_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return off.accident_hotspots(_clean(spark, root, "speed_kmph", "location_key"), _accidents(spark, root))
 
 
+def _local_accidents(spark: SparkSession, root: str) -> DataFrame:
+    """Accidents with times read as the city's own, which is how reports write them."""
+    return ac.clean_accidents(table(spark, root, "accident_reports"), "+07:00")
+
+
+def accident_speed_impact(spark: SparkSession, root: str, span_seconds: int = 3600) -> DataFrame:
+    """Mean speed where an accident happened, in the hour before and the hour after it."""
+    clean = _clean(spark, root, "event_time", "speed_kmph", "location_key")
+    return ai.speed_around_accidents(_local_accidents(spark, root), clean, span_seconds)
+
+
+def accident_weather_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each accident with the weather hour nearest its time."""
+    return ai.weather_at_accidents(_local_accidents(spark, root), _hourly(spark, root))
+
+
 def weather_congestion_impact(spark: SparkSession, root: str) -> DataFrame:
     return off.weather_congestion_impact(unified(spark, root))

@@ -34,4 +34,4 @@ def reference_names() -> list[str]:
 
 
 # Files that hold shared definitions rather than a whole query.
-FRAGMENTS = ("observations", "silver", "unified", "forecast", "events", "live", "routes")
+FRAGMENTS = ("observations", "silver", "unified", "forecast", "events", "live", "routes", "local_accidents")

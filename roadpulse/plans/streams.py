@@ -126,10 +126,9 @@ def _run_ingest(spark: SparkSession, root: str, as_of) -> str:
 def ingest_live(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the live ingest stream; the final road state with the event total."""
     out = _run_ingest(spark, root, as_of)
-    last = jobs.latest_batch(spark, f"{out}/state")
-    state = spark.read.parquet(f"{out}/state/batch_id={last}")
+    last = jobs.latest_batch(spark, f"{out}/totals")
     total = spark.read.parquet(f"{out}/totals/batch_id={last}").agg(F.max("total_events")).scalar()
-    return state.select(*lv.STATE_COLUMNS, total.alias("total_events"))
+    return jobs.live_snapshot(spark, out, last).select(*lv.STATE_COLUMNS, total.alias("total_events"))
 
 
 def append_event_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -152,12 +151,22 @@ def replay_observations(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     """Store the observations, then replay them through a resumable stream."""
     work = fresh_work_dir(spark, "replay")
     obs = normalize_observations(table(spark, root, "vehicle_obs"), as_of)
-    obs.write.mode("overwrite").parquet(f"{work}/obs")
+    jobs.store_in_order(obs, f"{work}/obs")
     stream = jobs.table_stream(spark, f"{work}/obs", max_files_per_trigger=8)
     jobs.replay_observations(stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out/live").select(*jobs.LIVE_FIELDS)
 
 
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of congested hours of every road."""
+    return ev.congestion_episodes(_windows(spark, root), WINDOW_SECONDS)
+
+
+def road_history_speed_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Archived history with the speeds that were stored as 0 restored from the payload."""
+    return hi.repair_speeds(table(spark, root, "road_history"))
+
+
 def latest_location_history(spark: SparkSession, root: str, limit: int = 5000) -> DataFrame:
     return hi.latest_location_history(table(spark, root, "road_history"), limit)
 

@@ -45,6 +45,14 @@ def _trained(spark: SparkSession, root: str, split: DataFrame, force: bool = Fal
     return ml.train_congestion_model(split.filter(F.col("split") == "train"), model_path(spark, root), force)
 
 
+def saved_model(spark: SparkSession, root: str) -> ml.CongestionModel:
+    """The classifier saved for the tables below `root`. One is trained, and saved, only if there is none."""
+    path = model_path(spark, root)
+    if ml.is_saved(spark, path):
+        return ml.CongestionModel.load(spark, path)
+    return _trained(spark, root, materialize(_split_features(spark, root), "training-split"))
+
+
 def train_congestion_model(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
     """Train (or reuse) the classifier and score the held-out rows."""
     split = materialize(_split_features(spark, root), "training-split")
@@ -54,8 +62,9 @@ def train_congestion_model(spark: SparkSession, root: str, force: bool = False)
 
 
 def feature_importance(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
-    split = materialize(_split_features(spark, root), "training-split")
-    return _trained(spark, root, split, force).importances(spark)
+    if force:
+        return _trained(spark, root, materialize(_split_features(spark, root), "training-split"), force).importances(spark)
+    return saved_model(spark, root).importances(spark)
 
 
 def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
