@@ -84,3 +84,37 @@ def test_files_recorded_elsewhere_are_loaded(spark, tiny, tmp_path):
     store = str(tmp_path / "store")
     load_observations(spark, landed, store, AS_OF, manifest)
     assert current_observations(spark, store).count() == landed.count()
+
+
+def test_counters_follow_files_that_come_and_go(spark, tiny):
+    from roadpulse.operators.observations import category_counts, latest_road_state, road_counters
+    from roadpulse.sources.stores import store_totals, stored_table
+    store = tempfile.mkdtemp(prefix="store-")
+    landed = table(spark, tiny, "vehicle_obs")
+    files = sorted(r[0] for r in landed.select("source_file").distinct().collect())
+    for wanted in (files[:20], files[5:30], files[5:30]):
+        rows = landed.filter(F.col("source_file").isin(wanted))
+        load_observations(spark, rows, store, AS_OF)
+        obs = normalize_observations(rows, AS_OF)
+        for name, whole in (("road_counters", road_counters(obs)), ("category_counts", category_counts(obs)),
+                            ("roads", latest_road_state(obs))):
+            kept = stored_table(spark, store, name)
+            assert _rows(kept) == _rows(whole.select(*kept.columns))
+        n = rows.count()
+        assert [r.observations for r in store_totals(spark, store).collect() if r.table_name != "roads"] == [n] * 3
+    import os
+    assert len([d for d in os.listdir(f"{store}/manifest") if d.startswith("run=")]) == 2  # the third run wrote nothing
+
+
+def test_training_table_versions(spark, tiny):
+    from roadpulse.plans.loading import refresh_training_table
+    from roadpulse.sources.stores import _complete
+    folder = tempfile.mkdtemp(prefix="training-")
+    built = _rows(refresh_training_table(spark, tiny, folder=folder))
+    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(_complete(spark, folder)) == 1
+    saved = spark.read.parquet(f"{folder}/version={_complete(spark, folder)[0]}")
+    saved.drop("travel_minutes", "eta_minutes", "congestion_flag").write.parquet(f"{folder}/version=v00000005-older")
+    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built
+    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(_complete(spark, folder)) == 3
+    refresh_training_table(spark, tiny, force=True, folder=folder)
+    assert len(_complete(spark, folder)) == 4

@@ -4,6 +4,7 @@ and the stream's final result equals the batch result."""
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -127,3 +128,56 @@ def test_live_state_evicts_expired_keys(spark):
     jobs.live_state(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", T0, 120)
     held = {r.location_key: r.request_id for r in jobs.read_live_state(spark, f"{work}/out").collect()}
     assert held == {"b": 4}
+
+
+READING = ("request_id bigint, batch_id bigint, received_at timestamp, event_time string, location_key string, road_id string, "
+           "road_name string, district string, lat double, lng double, speed_kmph double, vehicle_count int, "
+           "weather_temp_c double, humidity_pct double, weather_condition string, accident_severity double, congestion_km double")
+
+
+def _posted(request, batch, key, speed, minute):
+    """A made-up posted reading."""
+    return (request, batch, T0, f"2024-03-01T00:{minute:02d}:00", key, None, None, None, None, None, speed, 1, *[None] * 5)
+
+
+def test_posted_batches_count_once(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="ingest-")
+    posts = [
+        [_posted(1, 10, "a", 50.0, 1), _posted(2, 10, "b", 10.0, 1), _posted(3, 11, "", 5.0, 2)],
+        [_posted(4, 12, "a", 15.0, 5)],
+        # batch 10 lands again with other content; batch 13 is new but its reading is older
+        [_posted(1, 10, "a", 99.0, 50), _posted(9, 10, "c", 1.0, 50), _posted(5, 13, "a", 70.0, 3)],
+        [_posted(6, 14, "b", 30.0, 9), _posted(4, 12, "a", 88.0, 55)],
+        [_posted(7, 15, "d", 12.0, 9)],
+    ]
+    for number, rows in enumerate(posts):
+        spark.createDataFrame(rows, READING).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        jobs.ingest_live(jobs.table_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ckpt", "2024-05-01T00:00:00Z")
+    last = jobs.latest_batch(spark, f"{work}/out/totals")
+    assert last == len(posts) - 1
+    state = {r.location_key: (r.request_id, r.avg_speed) for r in jobs.live_snapshot(spark, f"{work}/out", last).collect()}
+    assert state == {":": (3, 5.0), "a": (4, 15.0), "b": (6, 30.0), "d": (7, 12.0)}
+    totals = spark.read.parquet(f"{work}/out/totals/batch_id={last}").first()
+    assert (totals.total_events, totals.roads, totals.congested_roads) == (7, 4, 3)
+    assert sorted(r.id for r in spark.read.parquet(f"{work}/out/history").collect()) == [1, 2, 3, 4, 5, 6, 7]
+    # only the touched keys are written
+    assert spark.read.parquet(f"{work}/out/changes/batch_id=4").count() == 1
+
+
+def test_replay_keeps_the_order_over_files_and_restarts(spark, tiny):
+    from roadpulse.plans.common import table
+    work = tempfile.mkdtemp(prefix="replay-")
+    obs = normalize_observations(table(spark, tiny, "vehicle_obs"), "2024-05-01T00:00:00Z")
+    jobs.store_in_order(obs, f"{work}/first", 7)
+    stored = jobs.table_stream(spark, f"{work}/first", max_files_per_trigger=2)
+    jobs.replay_observations(stored, f"{work}/out", f"{work}/ckpt")
+    before = len(spark.read.parquet(f"{work}/out/live").select("batch_id").distinct().collect())
+    assert before == 4
+    jobs.replay_observations(stored, f"{work}/out", f"{work}/ckpt")
+    assert len(spark.read.parquet(f"{work}/out/live").select("batch_id").distinct().collect()) == before
+    seen = []
+    for batch in range(before):
+        files = sorted(Path(f"{work}/out/live/batch_id={batch}").glob("part-*.parquet"))
+        seen += [r.obs_id for file in files for r in spark.read.parquet(str(file)).collect()]
+    assert seen == [r.obs_id for r in obs.orderBy("event_time", "obs_id").select("obs_id").collect()]
