@@ -91,6 +91,11 @@ def _local_accidents(spark: SparkSession, root: str) -> DataFrame:
     return ac.clean_accidents(table(spark, root, "accident_reports"), "+07:00")
 
 
+def ahead_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean observations, weather hours and accidents, as a forecast reads them."""
+    return _clean(spark, root, "obs_id", "event_time", "speed_kmph", "location_key"), _hourly(spark, root), _local_accidents(spark, root)
+
+
 def accident_speed_impact(spark: SparkSession, root: str, span_seconds: int = 3600) -> DataFrame:
     """Mean speed where an accident happened, in the hour before and the hour after it."""
     clean = _clean(spark, root, "event_time", "speed_kmph", "location_key")

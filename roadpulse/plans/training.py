@@ -9,9 +9,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import ahead
 from ..operators import model as ml
 from ..session import checkpoint_root, materialize
-from .offline import unified
+from ..sources.stores import complete_versions, next_version
+from .common import kept_for
+from .offline import ahead_inputs, unified
 
 
 def model_path(spark: SparkSession, root: str) -> str:
@@ -71,3 +74,19 @@ def evaluate_model(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out report of the model-free score over every training row."""
     rows = unified(spark, root).select(ml.LABEL, ml.model_free_probability("speed_kmph").alias("score"))
     return ml.classification_report(rows)
+
+
+def train_ahead_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Train a model that forecasts 30 minutes ahead on all but the latest dates, save it, and score those.
+
+    Each training is saved below `folder` as the next version, for `saved_ahead_model`."""
+    rows = materialize(ahead.split_by_date(ahead.ahead_features(*ahead_inputs(spark, root))), "ahead-features")
+    model = ahead.train_ahead_model(rows.where("NOT held_out"))
+    folder = folder or kept_for(spark, root, "ahead-model")
+    model.save(spark, f"{folder}/version={next_version(complete_versions(spark, folder, 'meta/'))}")
+    return model.probability(rows.where("held_out")).select("obs_id", "event_time", "congested", "probability")
+
+
+def saved_ahead_model(spark: SparkSession, folder: str) -> ml.CongestionModel:
+    """The newest model that `train_ahead_model` saved below `folder`."""
+    return ml.CongestionModel.load(spark, f"{folder}/version={complete_versions(spark, folder, 'meta/')[-1]}")

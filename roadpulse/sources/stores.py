@@ -28,21 +28,21 @@ from ..operators.summaries import SUMMARIES
 from ..session import materialize
 
 
-def _complete(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the finished versions below `folder`, oldest first."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+def complete_versions(spark: SparkSession, folder: str, last: str = "") -> list[str]:
+    """Names of the finished versions below `folder`, oldest first. `last` is the part that is written last."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/{last}_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().getParent().getName().split("=", 1)[1] for status in found or [])
+    return sorted(status.getPath().toString().rsplit("/", 2 + last.count("/"))[1].split("=", 1)[1] for status in found or [])
 
 
-def _next(versions: list[str]) -> str:
+def next_version(versions: list[str]) -> str:
     """A new name that sorts after all others."""
     return f"v{int(versions[-1][1:9]) + 1 if versions else 0:08d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_manifest(spark: SparkSession, store: str) -> DataFrame | None:
     """One row for each file that the store holds, or None before the first run."""
-    runs = _complete(spark, f"{store}/manifest")
+    runs = complete_versions(spark, f"{store}/manifest")
     return spark.read.parquet(f"{store}/manifest/run={runs[-1]}") if runs else None
 
 
@@ -70,9 +70,9 @@ def load_observations(spark: SparkSession, landed: DataFrame, store: str, as_of,
         .withColumn("action", F.when((F.col("action") == "keep") & lacking, "load").otherwise(F.col("action"))), "load-plan")
     outcome = plan.drop("holder", "held")
     actions = {r.action for r in plan.select("action").distinct().collect()}
-    if actions <= {"keep"} and _complete(spark, f"{store}/manifest"):
+    if actions <= {"keep"} and complete_versions(spark, f"{store}/manifest"):
         return outcome
-    run = _next(_complete(spark, f"{store}/manifest"))
+    run = next_version(complete_versions(spark, f"{store}/manifest"))
     if "load" in actions:
         files = plan.where("action = 'load'").select(F.col("file_name").alias("source_file"))
         fresh = normalize_observations(landed.join(files, "source_file", "left_semi"), as_of)
@@ -104,7 +104,7 @@ def current_observations(spark: SparkSession, store: str) -> DataFrame:
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The published `roads`, `road_counters` or `category_counts`."""
-    return spark.read.parquet(f"{store}/{name}/run={_complete(spark, f'{store}/manifest')[-1]}")
+    return spark.read.parquet(f"{store}/{name}/run={complete_versions(spark, f'{store}/manifest')[-1]}")
 
 
 def store_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -146,7 +146,7 @@ def refresh_training_table(spark: SparkSession, build: Callable[[], DataFrame],
     is. One that lacks target columns gets them from its own rows, and is saved as
     the next version.
     """
-    versions = _complete(spark, folder)
+    versions = complete_versions(spark, folder)
     saved = spark.read.parquet(f"{folder}/version={versions[-1]}") if versions else None
     if saved is None or force:
         table = build()
@@ -154,6 +154,6 @@ def refresh_training_table(spark: SparkSession, build: Callable[[], DataFrame],
         return saved
     else:
         table = derive_targets(saved.drop(*DERIVED_COLUMNS))
-    path = f"{folder}/version={_next(versions)}"
+    path = f"{folder}/version={next_version(versions)}"
     table.write.parquet(path)
     return spark.read.parquet(path)

@@ -108,13 +108,13 @@ def test_counters_follow_files_that_come_and_go(spark, tiny):
 
 def test_training_table_versions(spark, tiny):
     from roadpulse.plans.loading import refresh_training_table
-    from roadpulse.sources.stores import _complete
+    from roadpulse.sources.stores import complete_versions
     folder = tempfile.mkdtemp(prefix="training-")
     built = _rows(refresh_training_table(spark, tiny, folder=folder))
-    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(_complete(spark, folder)) == 1
-    saved = spark.read.parquet(f"{folder}/version={_complete(spark, folder)[0]}")
+    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(complete_versions(spark, folder)) == 1
+    saved = spark.read.parquet(f"{folder}/version={complete_versions(spark, folder)[0]}")
     saved.drop("travel_minutes", "eta_minutes", "congestion_flag").write.parquet(f"{folder}/version=v00000005-older")
     assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built
-    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(_complete(spark, folder)) == 3
+    assert _rows(refresh_training_table(spark, tiny, folder=folder)) == built and len(complete_versions(spark, folder)) == 3
     refresh_training_table(spark, tiny, force=True, folder=folder)
-    assert len(_complete(spark, folder)) == 4
+    assert len(complete_versions(spark, folder)) == 4
