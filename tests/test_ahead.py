@@ -12,11 +12,11 @@ def test_own_and_recent_readings_are_not_seen(spark, tiny):
     latest = max(r.event_time for r in before)
     # other speeds in the last half hour change no row's features
     hidden = F.col("event_time") > F.lit(latest) - F.expr("INTERVAL 30 MINUTES")
-    other = clean.withColumn("speed_kmph", F.when(hidden, 179 - F.col("speed_kmph")).otherwise(F.col("speed_kmph")))
+    other = clean.withColumn("speed_kmph", F.when(hidden, F.when(F.col("speed_kmph") < 20, 90.0).otherwise(5.0)).otherwise(F.col("speed_kmph")))
     after = {r.obs_id: r for r in ahead_features(other, hourly, accidents).collect()}
     assert len(after) == len(before) == clean.count()
     assert all(all(r[c] == after[r.obs_id][c] for c in FEATURES) for r in before)
-    assert sum(r.congested != after[r.obs_id].congested for r in before) > 0 or len(before) < 100
+    assert sum(r.congested != after[r.obs_id].congested for r in before) > 0
 
 
 def test_last_speed_is_half_an_hour_old(spark):
