@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .forecast import model_free_probability
+from .ordering import sum_before
 
 FEATURES = ("speed", "temp", "humidity", "severity", "km", "speed_sq", "speed_inv",
             "heat_humidity", "accident_load", "low_speed_flag", "very_low_speed_flag")
@@ -57,16 +58,18 @@ def validate_training_targets(unified: DataFrame) -> DataFrame:
     return agg.select("*", ok.alias("passed"))
 
 
-def enforce_training_targets(unified: DataFrame) -> None:
-    """Fail naming the first broken rule (runs one small job)."""
+def enforce_training_targets(unified: DataFrame) -> DataFrame:
+    """The report of `validate_training_targets`; fails naming the first broken rule."""
     missing = [c for c in REQUIRED_COLUMNS if c not in unified.columns]
     if missing:
         raise TrainingTargetError(f"missing required columns: {missing}")
-    row = validate_training_targets(unified).first()
+    report = materialize(validate_training_targets(unified), "target-report")
+    row = report.first()
     broken = [r for r in TARGET_RULES if row[r]]
     if broken:
         raise TrainingTargetError(f"training targets break rule {broken[0]!r} "
                                   f"({row[broken[0]]} of {row['rows']} rows)")
+    return report
 
 
 def engineer_features(df: DataFrame, speed: str = "speed_kmph", temp: str = "temp_used",
@@ -100,7 +103,8 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
     round(test * n) rows are the test part. The order is never sorted as a
     whole: rows are counted per (class, hash bucket) on the top 16 bits of the
     hash, the small histogram locates the bucket where each class's test part
-    ends, and only that bucket's rows are ranked. `key` must be unique. The
+    ends, and only that bucket's rows are ranked to find the last test row. Every
+    row is then compared with its class's last test row. `key` must be unique. The
     positive class gets weight negatives / positives of the training part.
     """
     h = F.xxhash64(F.col(key), F.lit(seed))
@@ -118,20 +122,21 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
     classes = hist.groupBy(label).agg(F.first("_n").alias("_n"), F.first("_target").alias("_target"))
     # one row per class, written once so the counts below do not recompute the input
     plan = materialize(classes.join(edge, label, "left"), "split-plan")
-    rows = hashed.join(F.broadcast(plan), label)
-    edge_ranks = (rows.filter(F.col("_b") == F.col("_edge"))
-                  .select(key, F.row_number().over(Window.partitionBy(label).orderBy("_h", key)).alias("_r")))
-    in_test = ((F.col("_b") < F.col("_edge"))
-               | ((F.col("_b") == F.col("_edge")) & (F.col("_r") <= F.col("_need"))))
-    split = rows.join(edge_ranks, key, "left").withColumn(
-        "split", F.when(F.coalesce(in_test, F.lit(False)), "test").otherwise("train")).drop("_r")
+    place = F.struct("_h", key)
+    last = (hashed.select(label, "_b", place.alias("_last")).join(F.broadcast(plan), label)
+            .filter(F.col("_b") == F.col("_edge"))
+            .withColumn("_r", F.row_number().over(Window.partitionBy(label).orderBy("_last")))
+            .filter(F.col("_r") == F.col("_need")).select(label, "_last"))
+    ends = F.broadcast(plan.select(label).join(last, label, "left"))
+    split = hashed.join(ends, label).withColumn(
+        "split", F.when(F.coalesce(place <= F.col("_last"), F.lit(False)), "test").otherwise("train"))
     train = plan.select(label, (F.col("_n") - F.col("_target")).alias("_train"))
     neg = train.filter(F.col(label) == 0).agg(F.sum("_train")).scalar()
     pos = train.filter(F.col(label) == 1).agg(F.sum("_train")).scalar()
     pos_weight = F.when(F.coalesce(pos, F.lit(0)) > 0, F.coalesce(neg, F.lit(0)).cast("double") / pos.cast("double")) \
         .otherwise(F.lit(1.0))
     return split.withColumn("weight", F.when(F.col(label) == 1, pos_weight).otherwise(F.lit(1.0))) \
-        .drop("_h", "_b", "_n", "_target", "_edge", "_need")
+        .drop("_h", "_b", "_last")
 
 
 # Boosted-tree settings of the primary fit and of the fallback fit.
@@ -169,11 +174,12 @@ class CongestionModel:
         return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Save to the new folder `path`. The description is written last."""
         if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{path}/pipeline")
+            self.pipeline.write().save(f"{path}/pipeline")
         meta = {"features": self.features, "algorithm": self.algorithm, "constant": self.constant}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
+            .write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CongestionModel:
@@ -182,17 +188,6 @@ class CongestionModel:
         return cls(meta["features"], meta["algorithm"], pipeline, meta["constant"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a model was saved at `path`; its description is written last."""
-    return _exists(spark, f"{path}/meta")
-
-
 def _gbt(weighted: bool, params: dict) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features_vec")
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features_vec", seed=42, **params)
@@ -201,25 +196,17 @@ def _gbt(weighted: bool, params: dict) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def train_congestion_model(train: DataFrame, path: str | None = None, force: bool = False) -> CongestionModel:
-    """Fit (or reuse from `path`) the classifier on feature rows with a label
-    and a `weight` column."""
-    spark = train.sparkSession
-    if path and not force and is_saved(spark, path):
-        return CongestionModel.load(spark, path)
+def train_congestion_model(train: DataFrame) -> CongestionModel:
+    """Fit the classifier on feature rows with a label and a `weight` column."""
     classes = [r[0] for r in train.select(LABEL).distinct().collect()]
     if not classes:
         raise ValueError("no training rows")
     if len(classes) == 1:
-        model = CongestionModel(FEATURES, "constant", constant=float(classes[0]))
-    else:
-        try:
-            model = CongestionModel(FEATURES, "gbt", _gbt(True, PRIMARY_TREES).fit(train))
-        except Exception:
-            model = CongestionModel(FEATURES, "gbt_fallback", _gbt(False, FALLBACK_TREES).fit(train))
-    if path:
-        model.save(spark, path)
-    return model
+        return CongestionModel(FEATURES, "constant", constant=float(classes[0]))
+    try:
+        return CongestionModel(FEATURES, "gbt", _gbt(True, PRIMARY_TREES).fit(train))
+    except Exception:
+        return CongestionModel(FEATURES, "gbt_fallback", _gbt(False, FALLBACK_TREES).fit(train))
 
 
 def score_congestion(roads: DataFrame, model: CongestionModel | None = None) -> DataFrame:
@@ -239,7 +226,7 @@ def classification_report(scored: DataFrame, label: str = LABEL, score: str = "s
 
     Confusion counts come from one aggregate. ROC AUC is the rank statistic
     over distinct score values (ties count one half), computed from per-score
-    class counts, so no row-level sort is needed.
+    class counts that are summed range by range.
     """
     y = F.col(label)
     pred = F.when(F.col(score) >= threshold, 1).otherwise(0)
@@ -250,9 +237,8 @@ def classification_report(scored: DataFrame, label: str = LABEL, score: str = "s
         F.count_if((pred == 0) & (y == 1)).cast("double").alias("fn"))
     per_score = scored.groupBy(F.col(score).alias("s")).agg(
         F.count_if(y == 1).cast("double").alias("pos"), F.count_if(y == 0).cast("double").alias("neg"))
-    below = F.coalesce(F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0.0))
-    auc = per_score.select((F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u"), "pos", "neg") \
+    auc = sum_before(per_score, "s", "neg", "below") \
+        .select((F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("u"), "pos", "neg") \
         .agg(F.try_divide(F.sum("u"), F.sum("pos") * F.sum("neg")).alias("auc"))
 
     def div(a, b):

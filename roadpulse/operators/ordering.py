@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
     """Add a 1-based position in `order` (which must be a total order).
@@ -42,3 +44,18 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> D
     return numbered.select(
         *[F.col(c) for c in df.columns],
         (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("bigint").alias(name))
+
+
+def sum_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over all rows whose `order` is less; `order` must be unique.
+
+    Rows are dealt and stored by ranges of `order`. Each range is summed by itself and
+    then starts from the total of the ranges before it, so no task holds all rows.
+    """
+    ranges = materialize(df.orderBy(order).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+    totals = ranges.groupBy("_range").agg(F.sum(value).alias("_total"))
+    # one row per range: a bounded broadcast, and a small window
+    earlier = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_earlier"))
+    within = F.sum(value).over(Window.partitionBy("_range").orderBy(order)) - F.col(value)
+    return ranges.join(F.broadcast(earlier), "_range").select(
+        *[F.col(c) for c in df.columns], (F.col("_earlier") + within).alias(name))

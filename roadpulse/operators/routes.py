@@ -219,10 +219,10 @@ MIN_TIER_SIZE = 5
 
 
 def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | None = None,
-               horizon: int = 30, k: int = 6) -> DataFrame:
+               k: int = 6) -> DataFrame:
     """The best roads to take next from each requester's current road.
 
-    `positions` holds (request_id, road_id). Candidates come from the first
+    `positions` holds (request_id, road_id, horizon), the horizon in minutes. Candidates come from the first
     tier that applies: within 5 km if at least five roads, the same district if
     at least five, within 5 km if any, the same district if any, else all other
     roads. `forecast` (road_id, horizon, probability, delay) is optional; without
@@ -255,11 +255,10 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
             .withColumn("km", haversine_km("h_lat", "h_lng", "lat", "lng")).withColumn("tier_near", F.lit(False))
             .withColumn("tier", F.lit("all")))
     cands = chosen.unionByName(rest).dropDuplicates(["request_id", "road_id"])
-    h = float(horizon)
+    h = F.col("horizon").cast("double")
     if forecast is not None:
-        fc = forecast.filter(F.col("horizon") == horizon).select("road_id", F.col("probability").alias("_fp"),
-                                                                 F.col("delay").alias("_fd"))
-        cands = cands.join(fc, "road_id", "left")
+        fc = forecast.select("road_id", "horizon", F.col("probability").alias("_fp"), F.col("delay").alias("_fd"))
+        cands = cands.join(fc, ["road_id", "horizon"], "left")
     else:
         cands = cands.withColumn("_fp", F.lit(None).cast("double")).withColumn("_fd", F.lit(None).cast("double"))
     speed, risk = F.col("avg_speed"), F.col("risk_score")
@@ -272,12 +271,12 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
     p = F.when(F.col("_fp").isNotNull(), clamp(F.col("_fp"), 0.01, 0.99)).otherwise(p_own)
     sp = clamp((35.0 - speed) / 35.0)
     congested = F.col("status") == "congested"
-    now = F.least(F.greatest(F.col("estimated_delay"), F.lit(0.0)), F.lit(max(5.0, 0.8 * h)))
+    now = F.least(F.greatest(F.col("estimated_delay"), F.lit(0.0)), F.greatest(F.lit(5.0), 0.8 * h))
     sf = F.when(congested, 0.14).when(F.col("status") == "slow", 0.06).otherwise(0.0)
     cap = F.when(congested, h * 1.25).otherwise(h * 0.9)
     d_own = F.least(F.greatest(h * (0.04 + 0.28 * F.col("_p") + 0.22 * sp) + 0.35 * now + 0.12 * h * rf + h * sf,
                                F.lit(0.3)), cap)
-    d = F.when(F.col("_fd").isNotNull(), clamp(F.col("_fd"), 0.3, 1.25 * h)).otherwise(d_own)
+    d = F.when(F.col("_fd").isNotNull(), F.least(F.greatest(F.col("_fd"), F.lit(0.3)), 1.25 * h)).otherwise(d_own)
     scored = cands.withColumn("_p", p).withColumn("_d", d)
     by_req = Window.partitionBy("request_id")
     max_speed = F.greatest(F.lit(1.0), F.max("avg_speed").over(by_req))

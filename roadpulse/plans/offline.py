@@ -35,8 +35,14 @@ def clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root, *off.CLEAN_COLUMNS)
 
 
-def check_consistency(spark: SparkSession, root: str) -> DataFrame:
+def check_consistency(spark: SparkSession, root: str, strict: bool | None = None) -> DataFrame:
+    """Why the reported values of each clean row contradict each other.
+
+    With `strict` set, the rows pass a gate first: true fails if any row is flagged,
+    false lets only the others through."""
     clean = _clean(spark, root, "obs_id", "event_time", "speed_kmph", "eta_time", "reported_delay", "reported_level")
+    if strict is not None:
+        clean = off.enforce_consistency(clean, strict)
     return off.consistency_flags(clean).select("obs_id", "flagged", "reasons")
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ..operators import history as hi
 from ..operators.observations import as_timestamp, normalize_observations
-from ..session import fresh_work_dir
-from ..sources.recovery import recover_files, recovered_records
+from ..session import fresh_work_dir, materialize
+from ..sources.recovery import recover_files, recovered_records, write_recovered
 from ..sources.tables import table_path
+from ..sources.telemetry import vehicle_schema
 from ..streaming import events as ev
 from ..streaming import jobs
 from ..streaming import live as lv
@@ -177,4 +178,7 @@ def refresh_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recover_vehicle_files(spark: SparkSession, root: str) -> DataFrame:
-    return recovered_records(recover_files(table(spark, root, "raw_json_files")))
+    """Salvage the records of all inbox files, and store them with the files that can't be read."""
+    recovered = materialize(recover_files(table(spark, root, "raw_json_files")), "recovered")
+    write_recovered(recovered, vehicle_schema(spark), fresh_work_dir(spark, "recovered-files"))
+    return recovered_records(recovered)

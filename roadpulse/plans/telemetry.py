@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import explorer as ex
 from ..operators import medallion as md
+from ..session import fresh_work_dir
+from ..sources.stores import write_medallion
 from .common import DEFAULT_AS_OF, table
 
 
@@ -19,8 +21,11 @@ def _silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def medallion_silver(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Silver rows: parsed, flattened telemetry with date, hour and alert flags."""
-    return _silver(spark, root, as_of)
+    """Write the bronze, silver and gold tables to a new folder. Returns the silver
+    rows: parsed, flattened telemetry with date, hour and alert flags."""
+    folder = fresh_work_dir(spark, "medallion")
+    write_medallion(_raw(spark, root), folder, as_of)
+    return spark.read.parquet(f"{folder}/silver").select(*md.SILVER_COLUMNS)
 
 
 def gold_kpi(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Salvaging telemetry records from inbox files in any JSON layout.
 
 Files arrive as a JSON array, JSON lines, one object, or objects separated by
-commas that lost their opening `[`. Each file is one task (`mapInPandas` over
+commas that lost their opening `[`. Each file is one task (`mapInArrow` over
 the file rows): a small scanner walks the text once, tracking string and
 escape state so that braces inside strings do not count, and hands every
 top-level object to `json.loads`. A file whose last object never closes
@@ -14,13 +14,16 @@ import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RECOVERED_SCHEMA = ("kind string, file_name string, position int, vehicle_id string, timestamp string, "
                     "speed_kmph double, street string, district string, weather_condition string, "
                     "record string, error string")
+ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}
+RECOVERED = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in RECOVERED_SCHEMA.split(", "))])
 
 
 def top_level_objects(text: str) -> tuple[list[str], str | None]:
@@ -79,10 +82,10 @@ def _record_row(file_name: str, position: int, obj: dict, raw: str) -> dict:
             "record": raw, "error": None}
 
 
-def _recover_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _recover_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for file_name, content in zip(batch["file_name"], batch["content"]):
+        for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
             text = content or ""
             if not text.strip():
                 continue
@@ -100,21 +103,27 @@ def _recover_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                 continue
             for position, (raw, obj) in enumerate(parsed):
                 rows.append(_record_row(file_name, position, obj, raw))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECOVERED_SCHEMA.split(", ")])
+        yield pa.RecordBatch.from_pylist(rows, schema=RECOVERED)
 
 
 def recover_files(files: DataFrame) -> DataFrame:
     """(file_name, content) rows -> recovered records and per-file error rows.
 
-    Files are spread one per partition by name so a large file never shares a
-    Python worker with another.
+    Files are dealt to the tasks by name; a task reads them one after the other.
     """
     # ship this module's helpers with the task instead of requiring the package on executors
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = max(1, files.sparkSession.sparkContext.defaultParallelism)
     spread = files.select("file_name", "content").repartition(n, "file_name")
-    return spread.mapInPandas(_recover_partition, RECOVERED_SCHEMA)
+    return spread.mapInArrow(_recover_partition, RECOVERED_SCHEMA)
+
+
+def write_recovered(recovered: DataFrame, schema: StructType, folder: str) -> None:
+    """Write all records in the raw nested shape (`records`) and one row for each unreadable
+    file (`errors`) below the new `folder`. `recovered` is read twice: pass a stored table."""
+    records_in_raw_shape(recovered, schema).write.parquet(f"{folder}/records")
+    recovery_errors(recovered).write.parquet(f"{folder}/errors")
 
 
 def recovered_records(recovered: DataFrame) -> DataFrame:
@@ -127,7 +136,7 @@ def recovery_errors(recovered: DataFrame) -> DataFrame:
     return recovered.filter(F.col("kind") == "error").select("file_name", "error")
 
 
-def records_in_raw_shape(recovered: DataFrame, schema) -> DataFrame:
+def records_in_raw_shape(recovered: DataFrame, schema: StructType) -> DataFrame:
     """Recovered objects parsed into the raw nested telemetry shape."""
     return recovered.filter(F.col("kind") == "record").select(
         "file_name", "position", F.from_json("record", schema).alias("r")).select("file_name", "position", "r.*")

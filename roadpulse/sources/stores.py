@@ -121,17 +121,17 @@ def store_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_medallion(raw: DataFrame, out: str, as_of) -> None:
-    """Bronze, silver and the gold tables (silver is read back once for gold)."""
+    """Write bronze, silver and the gold tables below the new folder `out`, each from the one before."""
     bronze = md.bronze(raw, as_of)
-    bronze.write.mode("overwrite").parquet(f"{out}/bronze")
-    md.silver(raw.sparkSession.read.parquet(f"{out}/bronze")).write.mode("overwrite") \
+    bronze.write.parquet(f"{out}/bronze")
+    md.silver(raw.sparkSession.read.parquet(f"{out}/bronze")).write \
         .partitionBy("event_date").parquet(f"{out}/silver")
     silver = raw.sparkSession.read.parquet(f"{out}/silver")
-    md.gold_kpi(silver, as_of).write.mode("overwrite").parquet(f"{out}/gold/kpi")
-    md.gold_district(silver).write.mode("overwrite").parquet(f"{out}/gold/district")
-    md.gold_vehicle_type(silver).write.mode("overwrite").parquet(f"{out}/gold/vehicle_type")
-    md.gold_hourly(silver).write.mode("overwrite").parquet(f"{out}/gold/hourly")
-    md.gold_speed_distribution(silver).write.mode("overwrite").parquet(f"{out}/gold/speed_distribution")
+    md.gold_kpi(silver, as_of).write.parquet(f"{out}/gold/kpi")
+    md.gold_district(silver).write.parquet(f"{out}/gold/district")
+    md.gold_vehicle_type(silver).write.parquet(f"{out}/gold/vehicle_type")
+    md.gold_hourly(silver).write.parquet(f"{out}/gold/hourly")
+    md.gold_speed_distribution(silver).write.parquet(f"{out}/gold/speed_distribution")
 
 
 # Columns that make a saved training table complete, and all that are derived with them.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import model as ml
+from roadpulse.operators.ordering import sum_before
 from roadpulse.plans import training
 
 
@@ -53,3 +54,31 @@ def test_report_auc_counts_ties_as_half(spark):
     assert got[("accuracy", "all")] == pytest.approx(0.75)
     assert got[("precision", "1")] == pytest.approx(2 / 3)
     assert got[("support", "0")] == 2.0
+
+
+def test_auc_of_many_distinct_scores(spark):
+    """Scores that fill several ranges give what comparing all pairs gives."""
+    rows = [(int(i * 7 % 11 < 4), (i * 37 % 400 // 2) / 200 + (i * 7 % 11 < 4) * 0.2) for i in range(400)]
+    df = spark.createDataFrame(rows, "congestion_flag int, score double").repartition(7)
+    high, low = ([s for y, s in rows if y == label] for label in (1, 0))
+    expected = sum((a > b) + 0.5 * (a == b) for a in high for b in low) / (len(high) * len(low))
+    assert ml.classification_report(df).filter("metric = 'roc_auc'").first().value == pytest.approx(expected)
+
+
+def test_sum_before_adds_up_all_lower_rows(spark):
+    df = spark.range(1000).selectExpr("(id * 389) % 1000 AS place", "id % 7 AS n")
+    total = 0
+    for row in sum_before(df, "place", "n", "before").orderBy("place").collect():
+        assert row.before == total
+        total += row.n
+    assert sum_before(df.where("false"), "place", "n", "before").count() == 0
+
+
+def test_target_gate_names_the_broken_rule(spark):
+    good = (30.0, "Moderate", 0, 2.0, 5.0)
+    columns = "speed_kmph double, congestion_level string, congestion_flag int, delay_minutes double, travel_minutes double"
+    assert ml.enforce_training_targets(spark.createDataFrame([good], columns)).first().passed
+    with pytest.raises(ml.TrainingTargetError, match="travel_below_delay"):
+        ml.enforce_training_targets(spark.createDataFrame([good, (30.0, "Moderate", 0, 6.0, 5.0)], columns))
+    with pytest.raises(ml.TrainingTargetError, match="congestion_flag"):
+        ml.enforce_training_targets(spark.createDataFrame([good], columns).drop("congestion_flag"))

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.plans import routing
 from roadpulse.plans.common import roads, table
-from roadpulse.operators.routes import find_roads
+from roadpulse.operators.routes import find_roads, next_roads
 
 
 def test_next_roads_properties(spark, sf001):
@@ -26,3 +26,16 @@ def test_next_roads_properties(spark, sf001):
         for r in rows:
             if r.tier == "near":
                 assert r.distance_km <= 5.0 + 1e-9
+
+
+def test_each_request_gets_the_forecast_of_its_horizon(spark):
+    roads = spark.createDataFrame(
+        [(f"r{i}", "Q1", 10.0 + i / 1000, 106.0, 30.0, "slow", 20.0, "Clear", 1.0) for i in range(3)],
+        "road_id string, district string, lat double, lng double, avg_speed double, status string, risk_score double, "
+        "weather_condition string, estimated_delay double")
+    forecast = spark.createDataFrame([(f"r{i}", h, h / 100, h / 10) for i in range(3) for h in (10, 60)],
+                                     "road_id string, horizon int, probability double, delay double")
+    asked = spark.createDataFrame([(1, "r0", 10), (2, "r0", 60)], "request_id long, road_id string, horizon int")
+    got = next_roads(asked, roads, forecast).collect()
+    assert len(got) == 4
+    assert {(r.request_id, r.probability, r.delay) for r in got} == {(1, 0.1, 1.0), (2, 0.6, 6.0)}

@@ -3,7 +3,8 @@
 import json
 
 from roadpulse.sources.recovery import (recover_files, recovered_records, recovery_errors,
-                                        top_level_objects)
+                                        top_level_objects, write_recovered)
+from roadpulse.sources.telemetry import vehicle_schema
 
 # made-up telemetry records for the test
 A = {"vehicle_id": "VH0000001", "timestamp": "2024-03-01T00:00:00", "speed_kmph": 12.5,
@@ -50,3 +51,13 @@ def test_recover_job(spark):
     assert rows[("one.json", 0)].vehicle_id == "VH0000002"
     errors = [r.file_name for r in recovery_errors(rec).collect()]
     assert errors == ["cut.json"]
+
+
+def test_records_and_errors_are_written(spark, tmp_path):
+    files = spark.createDataFrame([("good.json", json.dumps([A, B])), ("cut.json", json.dumps(A)[:30])],
+                                  "file_name string, content string")
+    write_recovered(recover_files(files).cache(), vehicle_schema(spark), f"{tmp_path}/out")
+    records = spark.read.parquet(f"{tmp_path}/out/records").orderBy("position").collect()
+    assert [r.vehicle_id for r in records] == ["VH0000001", "VH0000002"]
+    assert records[0].road.district == "Quận 1" and records[1].alerts[0].type == "x"
+    assert [r.file_name for r in spark.read.parquet(f"{tmp_path}/out/errors").collect()] == ["cut.json"]
