@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +30,18 @@ LONGEST = 20       # bits of the longest code
 BLOCK = 1 << 20    # ids from which a block is full
 CHECKPOINT = 128   # ids between two checkpoints
 MEMO = 1_000_000   # distinct words whose ids a Python worker remembers
-TEXTS = 200        # texts encoded together
+TEXTS = 200        # texts whose ids are sent on together
 # No token reaches from a visible character over the white space behind it, nor
 # from a letter over an ASCII character that is none. Such places cut a text into
 # words that can be encoded alone. LETTERS are Latin and Cyrillic.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ"
 MARKS = r"!-/:-@\[-`{-~"
 WORDS = re.compile(rf"\s*[{LETTERS}]+(?![^\s0-9{MARKS}])|[{MARKS}]+(?!\S)|\s*\S+|\s+")
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+# The sign that stands for each byte in the tokens of a byte-level vocabulary: its own
+# Latin-1 character where that is visible, else the next one from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + place for place, byte in enumerate(HIDDEN)}
 # Characters that Python counts as white space, and tokenizers don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -54,42 +58,30 @@ def _unpacked(data: bytes | pa.Buffer | None, width: int) -> np.ndarray:
     return ids.view("<u4").ravel()
 
 
-class _Words:
-    """Encodes texts word by word, each distinct one once."""
+class _Words(dict):
+    """The packed ids of words, each encoded when it is first asked for."""
 
     def __init__(self, definition: str, width: int):
-        self.width = width
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        special = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        # Each character of a token stands for a byte, but in special tokens.
-        tokens = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | special
-        self.sizes = np.array([tokens.get(i, 0) for i in range(max(tokens) + 1)])
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words. Those between two white spaces are joined to one text, and
-        the ids told apart by the lengths of their tokens."""
-        inner = [word for word in new if word[0] == " " and not word[-1].isspace()]
-        ends = np.cumsum([len(word.encode()) for word in inner])
-        if inner:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(inner)], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.append(0, np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.width
-            data = _packed(ids, self.width)
-            self.known.update(zip(inner, (data[a:b] for a, b in pairwise(cuts.tolist()))))
-        others = list(new.difference(inner))
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update((word, _packed(one.ids, self.width)) for word, one in zip(others, found))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        split = [[text] if SEPARATORS.search(text) else WORDS.findall(text) for text in texts]
-        if len(self.known) > MEMO:
-            self.known.clear()
-        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.model = self.tokenizer.model
+        self.packed = [_packed([i], width) for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+
+    def __missing__(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):  # nothing to look for but merges
+            found = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = ids = b"".join([self.packed[i] for i in found])
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text."""
+        if len(self) > MEMO:
+            self.clear()
+        return b"".join(map(self.__getitem__, [text] if SEPARATORS.search(text) else WORDS.findall(text)))
 
 
 _coders: dict[tuple[str, int], _Words] = {}  # what a Python worker has learned, kept for its next task
@@ -98,8 +90,8 @@ _coders: dict[tuple[str, int], _Words] = {}  # what a Python worker has learned,
 def tokenize(docs: DataFrame, definition: str, end_id: int | None = None, width: int = 4) -> DataFrame:
     """doc_id and ids (binary, little-endian integers of `width` bytes) of every whole text.
 
-    `definition` is the JSON text of a byte-level BPE tokenizer; the strings of its
-    special tokens count as such. `end_id` is appended to every document. A null text
+    `definition` is the JSON text of a byte-level BPE tokenizer without a normalizer; the
+    strings of its special tokens, none of letters alone, count as such. `end_id` is appended to every document. A null text
     is encoded as an empty one. Other columns are ignored. A task holds one text and
     its ids whole.
     """
@@ -108,12 +100,14 @@ def tokenize(docs: DataFrame, definition: str, end_id: int | None = None, width:
 
     def run(batches):
         key = shared.value, width
-        words = _coders.get(key) or _coders.setdefault(key, _Words(*key))
+        if key not in _coders:
+            _coders[key] = _Words(*key)
+        words = _coders[key]
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
-                ids = words.encode([text or "" for text in part["text"].to_pylist()])
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array([x + end for x in ids], pa.binary())})
+                ids = [words.encode(text or "") + end for text in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
