@@ -71,7 +71,8 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         if PLAIN.fullmatch(word):  # nothing to look for but merges
-            found = [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
+            signs = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            found = [token.id for token in self.model.tokenize(signs)]
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = ids = b"".join([self.packed[i] for i in found])
