@@ -102,6 +102,15 @@ def test_stream_vehicle_files_equals_fleet_totals(spark, tiny):
     assert _rows(streams.stream_vehicle_files(spark, tiny)) == _rows(fleet.fleet_totals(spark, tiny))
 
 
+def test_number_of_files_sets_no_number_of_batches(spark, tiny, tmp_path, monkeypatch):
+    from roadpulse.plans import fleet, streams
+    from roadpulse.plans.common import table
+    table(spark, tiny, "vehicle_obs").repartition(12).write.parquet(f"{tmp_path}/vehicle_obs.parquet")
+    monkeypatch.setattr(streams, "fresh_work_dir", lambda spark, label: f"{tmp_path}/work")
+    assert _rows(streams.stream_vehicle_files(spark, str(tmp_path))) == _rows(fleet.fleet_totals(spark, tiny))
+    assert [p.name for p in (tmp_path / "work/out/obs").iterdir() if p.is_dir()] == ["batch_id=0"]
+
+
 LIVE_SCHEMA = ("request_id long, batch_id long, received_at timestamp, event_time string, location_key string, "
                "road_id string, road_name string, district string, lat double, lng double, speed_kmph double, "
                "vehicle_count int, weather_temp_c double, humidity_pct double, weather_condition string, "
