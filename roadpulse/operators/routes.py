@@ -96,22 +96,33 @@ def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CAND
     # candidate columns carry a prefix so that joining the snapshot to requests built from it is unambiguous
     r = roads.select(*[F.col(c).alias(f"c_{c}") for c in cand_cols])
     c_cols = [f"c_{c}" for c in cand_cols]
+    others = (F.col("c_road_id") != F.col("from_id")) & (F.col("c_road_id") != F.col("to_id"))
+    at_from = F.col("from_district") == F.col("c_district")
+    at_to = F.col("to_district") == F.col("c_district")
     band = _band(F.col("c_lat"), radius_km)
     banded = r.select("*", F.explode(F.array(band - 1, band, band + 1)).alias("_band"))
-    near = (rt.withColumn("_band", _band(F.col("mid_lat"), radius_km)).join(banded, "_band")
-            .filter(haversine_km("mid_lat", "mid_lng", "c_lat", "c_lng") <= radius_km)
-            .select("request_id", *c_cols))
-    by_from = rt.join(r, F.col("from_district") == F.col("c_district")).select("request_id", *c_cols)
-    by_to = rt.join(r, F.col("to_district") == F.col("c_district")).select("request_id", *c_cols)
-    pool = near.unionByName(by_from).unionByName(by_to).dropDuplicates(["request_id", "c_road_id"])
-    ends = rt.select("request_id", "from_id", "to_id")
-    pool = pool.join(ends, "request_id").filter((F.col("c_road_id") != F.col("from_id"))
-                                                & (F.col("c_road_id") != F.col("to_id")))
-    # requests with no candidate take every other road (a theta join on those requests only)
-    lonely = ends.join(pool.select("request_id").distinct(), "request_id", "left_anti")
-    rest = lonely.join(r, (F.col("c_road_id") != F.col("from_id")) & (F.col("c_road_id") != F.col("to_id"))) \
-        .select("request_id", *c_cols)
-    allc = pool.select("request_id", *c_cols).unionByName(rest)
+
+    def nearby(requests: DataFrame) -> DataFrame:
+        return (requests.withColumn("_band", _band(F.col("mid_lat"), radius_km)).join(banded, "_band")
+                .filter(others & (haversine_km("mid_lat", "mid_lng", "c_lat", "c_lng") <= radius_km)))
+
+    # Each candidate comes from one of three joins only, so pairs need no shuffle to find repeats.
+    by_from = rt.join(r, at_from & others)
+    by_to = rt.join(r, at_to & others & ~F.coalesce(at_from, F.lit(False)))
+    near = nearby(rt).filter(~F.coalesce(at_from, F.lit(False)) & ~F.coalesce(at_to, F.lit(False)))
+    # Requests with no candidate take every other road (a theta join on those requests only).
+    # The number of roads in a district tells whether it holds others than the two ends.
+    sizes = r.groupBy("c_district").agg(F.count("c_road_id").alias("_n"))
+    ends_there = F.lit(1) + F.coalesce(F.col("from_district") == F.col("to_district"), F.lit(False)).cast("int")
+    alone = rt
+    for end in ("from", "to"):
+        size = sizes.select(F.col("c_district").alias(f"{end}_district"), F.col("_n").alias(f"_{end}_n"))
+        alone = alone.join(size, f"{end}_district", "left").filter(F.coalesce(f"_{end}_n", F.lit(0)) <= ends_there)
+    lonely = alone.join(nearby(alone).select("request_id").distinct(), "request_id", "left_anti")
+    rest = lonely.join(r, others)
+    allc = by_from.select("request_id", *c_cols)
+    for part in (by_to, near, rest):
+        allc = allc.unionByName(part.select("request_id", *c_cols))
     allc = allc.select("request_id", *[F.col(f"c_{c}").alias(c) for c in cand_cols])
     return allc.select(
         "request_id", "road_id", "risk_score",
