@@ -1,5 +1,6 @@
 """The exact substring operators against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -48,6 +49,20 @@ def test_repeated_bytes(spark, odd_docs, length, group_runs):
     assert by_row((*r[:4], bytes(r[4])) for r in found) == by_row(expected)
 
 
+def test_bytes_around_a_very_common_passage(spark):
+    """More surroundings of one passage than are compared at a time."""
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(110)  # made-up text, as is all around it
+    ends = [some(40) for _ in range(900)]
+    texts = [some(40) + passage + ends[i % 900] for i in range(2500)]
+    expected = [(i, sum(gone), bytes(b for b, g in zip(x, gone) if not g))
+                for i, (x, gone) in enumerate(brute_force(str.encode, texts, 120))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = remove_repeated_bytes(docs, 120, cells=1 << 12, group_runs=100).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == expected
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_empty_table(spark, remove):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
