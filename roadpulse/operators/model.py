@@ -9,10 +9,11 @@ features are arguments for callers who want a harder target.
 from __future__ import annotations
 
 import json
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,7 +143,18 @@ def stratified_split(df: DataFrame, test: float = 0.2, seed: int = 42, label: st
 # Boosted-tree settings of the primary fit and of the fallback fit.
 PRIMARY_TREES = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8,
                  "featureSubsetStrategy": "0.8"}
-FALLBACK_TREES = {"maxIter": 200, "maxDepth": 5, "minInstancesPerNode": 10}
+FALLBACK_TREES = {"maxIter": 200, "maxDepth": 5}
+FALLBACK_LEAF = 10  # rows that a leaf of the fallback fit holds at least
+
+
+# Bins of each feature: as many as the trees tell apart by default.
+BINS = 32
+# Each tree draws its share of the rows in blocks of equal rows. A block holds this share of all rows at most.
+BLOCK = 1e-5
+
+
+def _bin(feature: str) -> str:
+    return f"{feature}_bin"
 
 
 class CongestionModel:
@@ -161,7 +173,7 @@ class CongestionModel:
             return df.withColumn("probability", F.lit(float(self.constant)))
         scored = self.pipeline.transform(df)
         return scored.withColumn("probability", vector_to_array("probability")[1]) \
-            .drop("features_vec", "rawPrediction", "prediction")
+            .drop("features_vec", "rawPrediction", "prediction", *map(_bin, self.features))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         if self.pipeline is None:
@@ -188,25 +200,51 @@ class CongestionModel:
         return cls(meta["features"], meta["algorithm"], pipeline, meta["constant"])
 
 
-def _gbt(weighted: bool, params: dict) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features_vec")
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features_vec", seed=42, **params)
-    if weighted:
-        gbt = gbt.setWeightCol("weight")
-    return Pipeline(stages=[assembler, gbt])
+def feature_bins(train: DataFrame) -> Bucketizer:
+    """Splits each feature at its quantiles, into BINS bins at most. A quantile belongs to the bin below it,
+    so a value that most rows share is told apart from all greater ones."""
+    shares = [i / BINS for i in range(1, BINS)]
+    found = train.agg(*[F.percentile_approx(F.col(f).cast("double"), shares).alias(f) for f in FEATURES]).first()
+    splits = [[-math.inf, *sorted({math.nextafter(q, math.inf) for q in found[f]}), math.inf] for f in FEATURES]
+    return Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=[_bin(f) for f in FEATURES])
+
+
+def binned_rows(train: DataFrame, bins: Bucketizer) -> DataFrame:
+    """The rows of `train` added up where label and bins are equal, in blocks that hold no more than BLOCK of them.
+
+    `rows` and `weight` are the sums of a block. The number of blocks is bounded by that of the bins and 1 / BLOCK."""
+    equal = bins.transform(train).groupBy(LABEL, *[_bin(f) for f in FEATURES]).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("weight"))
+    largest = F.greatest(F.lit(1.0), BLOCK * F.lit(train.count()))
+    blocks = F.ceil(F.col("rows") / largest).cast("int")
+    return equal.withColumns({"rows": F.col("rows") / blocks, "weight": F.col("weight") / blocks,
+                              "_block": F.explode(F.sequence(F.lit(1), blocks))}).drop("_block")
+
+
+def _fit(bins: Bucketizer, rows: DataFrame, weight: str, params: dict) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=[_bin(f) for f in FEATURES], outputCol="features_vec")
+    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features_vec", weightCol=weight, seed=42, **params)
+    return PipelineModel([bins, assembler, gbt.fit(assembler.transform(rows))])
 
 
 def train_congestion_model(train: DataFrame) -> CongestionModel:
-    """Fit the classifier on feature rows with a label and a `weight` column."""
+    """Fit the classifier on feature rows with a label and a `weight` column.
+
+    Trees tell rows apart by the bins of their features only. So equal rows are added up
+    first, and the time of each tree depends on the number of bins, not of rows."""
     classes = [r[0] for r in train.select(LABEL).distinct().collect()]
     if not classes:
         raise ValueError("no training rows")
     if len(classes) == 1:
         return CongestionModel(FEATURES, "constant", constant=float(classes[0]))
+    bins = feature_bins(train)
+    rows = materialize(binned_rows(train, bins), "training-bins")
     try:
-        return CongestionModel(FEATURES, "gbt", _gbt(True, PRIMARY_TREES).fit(train))
+        return CongestionModel(FEATURES, "gbt", _fit(bins, rows, "weight", PRIMARY_TREES))
     except Exception:
-        return CongestionModel(FEATURES, "gbt_fallback", _gbt(False, FALLBACK_TREES).fit(train))
+        leaf = min(FALLBACK_LEAF / rows.agg(F.sum("rows")).first()[0], 0.49)
+        trees = {**FALLBACK_TREES, "minWeightFractionPerNode": leaf}
+        return CongestionModel(FEATURES, "gbt_fallback", _fit(bins, rows, "rows", trees))
 
 
 def score_congestion(roads: DataFrame, model: CongestionModel | None = None) -> DataFrame:

@@ -46,6 +46,20 @@ def test_one_class_gives_constant_model(spark):
         ml.train_congestion_model(df.filter("obs_id < 0").withColumn("weight", F.lit(1.0)))
 
 
+def test_equal_rows_are_added_up_before_training(spark):
+    """The trees see a number of rows that the bins bound, and every row counts in it."""
+    rows = spark.range(200_000).selectExpr("id AS obs_id", "id % 1000 / 10D AS speed_kmph", "id % 3 AS accident_severity",
+                                           "int(id % 1000 < 200) AS congestion_flag", "IF(id % 1000 < 200, 4D, 1D) AS weight")
+    train = ml.engineer_features(rows)
+    bins = ml.feature_bins(train)
+    got = ml.binned_rows(train, bins)
+    assert got.count() < 110_000
+    total = got.groupBy(ml.LABEL).agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight")).collect()
+    assert {r[0]: (round(r.rows), round(r.weight)) for r in total} == {0: (160_000, 160_000), 1: (40_000, 160_000)}
+    assert got.agg(F.max("rows")).first()[0] <= 2
+    assert bins.transform(train).select("severity", "severity_bin").distinct().count() == 3
+
+
 def test_report_auc_counts_ties_as_half(spark):
     rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1)]
     df = spark.createDataFrame(rows, "congestion_flag int, score double")
