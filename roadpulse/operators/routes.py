@@ -237,9 +237,11 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
     tier that applies: within 5 km if at least five roads, the same district if
     at least five, within 5 km if any, the same district if any, else all other
     roads. `forecast` (road_id, horizon, probability, delay) is optional; without
-    it the probability and delay come from the current readings.
+    it the probability and delay come from the current readings. Requests from one road with one
+    horizon have the same answer, which is worked out once.
     """
-    here = positions.join(roads.select("road_id", F.col("lat").alias("h_lat"), F.col("lng").alias("h_lng"),
+    spot = F.struct("road_id", "horizon").alias("spot")
+    here = positions.select(spot, "road_id", "horizon").distinct().join(roads.select("road_id", F.col("lat").alias("h_lat"), F.col("lng").alias("h_lng"),
                                        F.col("district").alias("h_district")), "road_id") \
         .withColumnRenamed("road_id", "from_id")
     r = roads.select("road_id", "district", "lat", "lng", "avg_speed", "status", "risk_score",
@@ -254,18 +256,18 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
     same = (here.join(r, here["h_district"] == r["district"]).filter(F.col("road_id") != F.col("from_id"))
             .withColumn("km", haversine_km("h_lat", "h_lng", "lat", "lng")).withColumn("tier_near", F.lit(False)))
     pool = near.unionByName(same)
-    sizes = pool.groupBy("request_id").agg(
+    sizes = pool.groupBy("spot").agg(
         F.count_distinct(F.when(F.col("tier_near"), F.col("road_id"))).alias("n_near"),
         F.count_distinct(F.when(~F.col("tier_near"), F.col("road_id"))).alias("n_same"))
     tier = (F.when(F.col("n_near") >= MIN_TIER_SIZE, "near").when(F.col("n_same") >= MIN_TIER_SIZE, "same")
             .when(F.col("n_near") > 0, "near").when(F.col("n_same") > 0, "same"))
-    chosen = pool.join(sizes.select("request_id", tier.alias("tier")), "request_id") \
+    chosen = pool.join(sizes.select("spot", tier.alias("tier")), "spot") \
         .filter(((F.col("tier") == "near") & F.col("tier_near")) | ((F.col("tier") == "same") & ~F.col("tier_near")))
-    lonely = here.join(sizes, "request_id", "left_anti")
+    lonely = here.join(sizes, "spot", "left_anti")
     rest = (lonely.join(r, r["road_id"] != lonely["from_id"])
             .withColumn("km", haversine_km("h_lat", "h_lng", "lat", "lng")).withColumn("tier_near", F.lit(False))
             .withColumn("tier", F.lit("all")))
-    cands = chosen.unionByName(rest).dropDuplicates(["request_id", "road_id"])
+    cands = chosen.unionByName(rest).dropDuplicates(["spot", "road_id"])
     h = F.col("horizon").cast("double")
     if forecast is not None:
         fc = forecast.select("road_id", "horizon", F.col("probability").alias("_fp"), F.col("delay").alias("_fd"))
@@ -289,7 +291,7 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
                                F.lit(0.3)), cap)
     d = F.when(F.col("_fd").isNotNull(), F.least(F.greatest(F.col("_fd"), F.lit(0.3)), 1.25 * h)).otherwise(d_own)
     scored = cands.withColumn("_p", p).withColumn("_d", d)
-    by_req = Window.partitionBy("request_id")
+    by_req = Window.partitionBy("spot")
     max_speed = F.greatest(F.lit(1.0), F.max("avg_speed").over(by_req))
     max_risk = F.greatest(F.lit(1.0), F.max("risk_score").over(by_req))
     max_km = F.greatest(F.lit(1.0), F.max("km").over(by_req))
@@ -301,8 +303,9 @@ def next_roads(positions: DataFrame, roads: DataFrame, forecast: DataFrame | Non
     reason = (F.when((speed >= 35) & (F.col("_p") <= 0.35), "fast_and_clear")
               .when(F.col("_d") <= 0.35 * h, "low_delay")
               .when(F.col("district") == F.col("h_district"), "same_district").otherwise("low_probability"))
-    out = scored.select("request_id", "from_id", "road_id", "tier", score.cast("int").alias("score"),
+    out = scored.select("spot", "from_id", "road_id", "tier", score.cast("int").alias("score"),
                         reason.alias("reason"), round_half_up("km", 2).alias("distance_km"),
                         round_half_up("_p", 4).alias("probability"), round_half_up("_d", 1).alias("delay"))
-    w = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("road_id"))
-    return out.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    w = Window.partitionBy("spot").orderBy(F.desc("score"), F.asc("road_id"))
+    best = out.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return positions.select("request_id", spot).distinct().join(best, "spot").drop("spot")
