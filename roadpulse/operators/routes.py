@@ -20,6 +20,10 @@ from ..session import materialize
 CANDIDATE_RADIUS_KM = 8.0
 # Width of a latitude band in degrees: one degree of latitude is at least 110.5 km.
 KM_PER_LAT_DEGREE = 110.5
+# Candidates near a request are looked up from the next point of a grid this share of the radius wide.
+GRID_SHARE = 1 / 8
+# How many roads a request needs of each order (a via, or four risky ones), and two more, which may be its ends.
+SHORT_LISTS = ((lambda: -F.col("c_fast_score"), 3), (lambda: -F.col("c_safe_score"), 3), (lambda: F.desc("c_risk_score"), 6))
 # Route kinds in their tie-break order.
 ROUTE_TYPES = ("direct", "fast", "safe")
 
@@ -84,9 +88,43 @@ def resolved_once(trips: DataFrame, roads: DataFrame) -> DataFrame:
     return materialize(resolved_trips(trips, roads), "route-requests")
 
 
+def _best(roads: DataFrame, *place: str, sure: Column | None = None) -> DataFrame:
+    """The roads of each place that can be among the first of SHORT_LISTS for a request there.
+
+    Only roads that are `sure` to be candidates (default: all) push others out."""
+    sure = F.lit(True) if sure is None else sure
+    kept = F.lit(False)
+    for order, n in SHORT_LISTS:
+        before = Window.partitionBy(*place).orderBy(order(), "c_road_id").rowsBetween(Window.unboundedPreceding, -1)
+        kept = kept | (F.coalesce(F.count_if(sure).over(before), F.lit(0)) < n)
+    return roads.withColumn("_kept", kept).filter("_kept").drop("_kept")
+
+
+def _best_nearby(requests: DataFrame, roads: DataFrame, radius_km: float) -> DataFrame:
+    """The best roads around each grid point (`_y`, `_x`) that is next to a request's midpoint.
+
+    A midpoint is at most `off` km from its grid point, so roads closer than the radius less `off` are
+    near all of its requests, and roads farther than the radius and `off` near none."""
+    step, off = radius_km * GRID_SHARE / KM_PER_LAT_DEGREE, radius_km * GRID_SHARE * 1.02
+    band = _band(F.col("c_lat"), radius_km + off)
+    banded = roads.select("*", F.explode(F.array(band - 1, band, band + 1)).alias("_band"))
+    points = requests.select(*_grid_point(radius_km)).distinct().withColumn("_band", _band(F.col("_y") * step, radius_km + off))
+    around = points.join(banded, "_band").drop("_band").withColumn(
+        "_km", haversine_km(F.col("_y") * step, F.col("_x") * step, "c_lat", "c_lng")).filter(F.col("_km") <= radius_km + off)
+    return materialize(_best(around, "_y", "_x", sure=F.col("_km") <= radius_km - off).drop("_km"), "nearby-roads")
+
+
+def _grid_point(radius_km: float) -> list[Column]:
+    step = radius_km * GRID_SHARE / KM_PER_LAT_DEGREE
+    return [F.floor(F.col(f"mid_{c}") / step + 0.5).alias(name) for c, name in (("lat", "_y"), ("lng", "_x"))]
+
+
 def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CANDIDATE_RADIUS_KM,
-                     resolved: DataFrame | None = None) -> DataFrame:
-    """Candidate via-roads per request with different ends, with their scores."""
+                     resolved: DataFrame | None = None, best_only: bool = False) -> DataFrame:
+    """Candidate via-roads per request with different ends, with their scores.
+
+    With `best_only`, those that can't be a request's best by either score, or among its four
+    riskiest, are left out before requests and roads are paired: each request then has some dozens."""
     rt = resolved if resolved is not None else resolved_once(trips, roads)
     rt = rt.filter(F.col("from_id") != F.col("to_id"))
     rt = rt.select("request_id", "from_id", "to_id", "from_district", "to_district",
@@ -94,21 +132,33 @@ def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CAND
                    ((F.col("from_lng") + F.col("to_lng")) / 2).alias("mid_lng"))
     cand_cols = ["road_id", "district", "lat", "lng", "avg_speed", "estimated_delay", "risk_score"]
     # candidate columns carry a prefix so that joining the snapshot to requests built from it is unambiguous
-    r = roads.select(*[F.col(c).alias(f"c_{c}") for c in cand_cols])
+    cand_cols += ["fast_score", "safe_score"]
+    r = roads.select(
+        "*", (1.3 * F.col("avg_speed") - 1.1 * F.col("estimated_delay") - 0.7 * F.col("risk_score")).alias("fast_score"),
+        (0.8 * F.col("avg_speed") - 0.9 * F.col("estimated_delay") - 1.6 * F.col("risk_score")).alias("safe_score"))
+    r = r.select(*[F.col(c).alias(f"c_{c}") for c in cand_cols])
     c_cols = [f"c_{c}" for c in cand_cols]
     others = (F.col("c_road_id") != F.col("from_id")) & (F.col("c_road_id") != F.col("to_id"))
     at_from = F.col("from_district") == F.col("c_district")
     at_to = F.col("to_district") == F.col("c_district")
     band = _band(F.col("c_lat"), radius_km)
-    banded = r.select("*", F.explode(F.array(band - 1, band, band + 1)).alias("_band"))
+    if best_only:
+        place, around = _grid_point(radius_km), _best_nearby(rt, r, radius_km)
+        in_district = _best(r, "c_district")
+        anywhere = _best(in_district)
+    else:
+        place = [_band(F.col("mid_lat"), radius_km).alias("_band")]
+        around = r.select("*", F.explode(F.array(band - 1, band, band + 1)).alias("_band"))
+        in_district = anywhere = r
+    keys = ["_y", "_x"] if best_only else ["_band"]
 
     def nearby(requests: DataFrame) -> DataFrame:
-        return (requests.withColumn("_band", _band(F.col("mid_lat"), radius_km)).join(banded, "_band")
+        return (requests.select("*", *place).join(around, keys)
                 .filter(others & (haversine_km("mid_lat", "mid_lng", "c_lat", "c_lng") <= radius_km)))
 
     # Each candidate comes from one of three joins only, so pairs need no shuffle to find repeats.
-    by_from = rt.join(r, at_from & others)
-    by_to = rt.join(r, at_to & others & ~F.coalesce(at_from, F.lit(False)))
+    by_from = rt.join(in_district, at_from & others)
+    by_to = rt.join(in_district, at_to & others & ~F.coalesce(at_from, F.lit(False)))
     near = nearby(rt).filter(~F.coalesce(at_from, F.lit(False)) & ~F.coalesce(at_to, F.lit(False)))
     # Requests with no candidate take every other road (a theta join on those requests only).
     # The number of roads in a district tells whether it holds others than the two ends.
@@ -119,16 +169,13 @@ def route_candidates(trips: DataFrame, roads: DataFrame, radius_km: float = CAND
         size = sizes.select(F.col("c_district").alias(f"{end}_district"), F.col("_n").alias(f"_{end}_n"))
         alone = alone.join(size, f"{end}_district", "left").filter(F.coalesce(f"_{end}_n", F.lit(0)) <= ends_there)
     lonely = alone.join(nearby(alone).select("request_id").distinct(), "request_id", "left_anti")
-    rest = lonely.join(r, others)
+    rest = lonely.join(anywhere, others)
     allc = by_from.select("request_id", *c_cols)
     for part in (by_to, near, rest):
         allc = allc.unionByName(part.select("request_id", *c_cols))
     allc = allc.select("request_id", *[F.col(f"c_{c}").alias(c) for c in cand_cols])
     return allc.select(
-        "request_id", "road_id", "risk_score",
-        (1.3 * F.col("avg_speed") - 1.1 * F.col("estimated_delay") - 0.7 * F.col("risk_score")).alias("fast_score"),
-        (0.8 * F.col("avg_speed") - 0.9 * F.col("estimated_delay") - 1.6 * F.col("risk_score")).alias("safe_score"),
-        "avg_speed", "estimated_delay", "lat", "lng")
+        "request_id", "road_id", "risk_score", "fast_score", "safe_score", "avg_speed", "estimated_delay", "lat", "lng")
 
 
 def _route_metrics(points: list, direct_km: Column, n_vias: int) -> dict:
@@ -159,7 +206,7 @@ def route_options(trips: DataFrame, roads: DataFrame, allow_equal_ends: bool = F
     rt = resolved
     if not allow_equal_ends:
         rt = rt.filter(F.col("from_id") != F.col("to_id"))
-    cands = route_candidates(trips, roads, resolved=resolved)
+    cands = route_candidates(trips, roads, resolved=resolved, best_only=True)
     picks = cands.groupBy("request_id").agg(
         F.min_by(F.struct("road_id", "lat", "lng", "avg_speed", "estimated_delay", "risk_score"),
                  F.struct(-F.col("fast_score"), F.col("road_id"))).alias("fast"),
