@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from roadpulse.llm.substring_dedup import remove_repeated_words
-from roadpulse.llm.suffix_dedup import remove_repeated_bytes
+from roadpulse.llm.suffix_dedup import remove_repeated_bytes, some_groups, without_repeated_bytes
 
 
 def brute_force(items_of, texts, length):
@@ -67,3 +68,20 @@ def test_bytes_around_a_very_common_passage(spark):
 def test_empty_table(spark, remove):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert remove(docs, cells=1 << 12).collect() == []
+
+
+def test_text_without_repeated_bytes(spark, capsys):
+    """Null stays null, cut characters go, and all of it is one step outside the JVM."""
+    digits = "0123456789" * 50  # made-up text; é and ũ end with the same byte
+    rows = [(1, "aé" + digits, 7), (2, "bũ" + digits + "ü", 8), (3, None, 9), (4, "", 10), (5, "ö alone", 11)]
+    found = without_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string, row int"))
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 7), (2, "bü", 8), (3, None, 9), (4, "", 10), (5, "ö alone", 11)]
+    capsys.readouterr()
+    found.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
+def test_groups_compared_at_a_time():
+    rows = pa.table({"anchor": [1, 1, 2, 3, 3, 3, 4, 5], "windows": [3, 3, 4, 9, 9, 9, 2, 1]})
+    assert [part["anchor"].to_pylist() for part in some_groups(rows, 10)] == [[1, 1, 2], [3, 3, 3], [4, 5]]
+    assert list(some_groups(rows.slice(0, 0), 10)) == []
